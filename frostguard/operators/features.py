@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ from frostguard.functions.cleaning import is_finite
 
 
 def usable_features(cols: Sequence[str] = DEFAULT_FEATURES) -> Column:
-    """True when every listed feature is non-NULL and not NaN (the forest rejects both)."""
+    """True when every listed feature is finite: the forest rejects NULL and NaN."""
     cond = F.lit(True)
     for c in cols:
-        cond = cond & F.coalesce(~F.isnan(F.col(c)), F.lit(False))
+        cond = cond & is_finite(c)
     return cond
 
 
@@ -34,9 +34,9 @@ def assembler(cols: Sequence[str] = DEFAULT_FEATURES, out: str = "features", han
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid=handle_invalid)
 
 
-def feature_stages(encoder: StringIndexerModel, cols: Sequence[str] = DEFAULT_FEATURES) -> PipelineModel:
+def feature_stages(encoders: PipelineModel, cols: Sequence[str] = DEFAULT_FEATURES) -> PipelineModel:
     """Fitted chain: category encoders, then the feature vector.  Saved and loaded as one unit."""
-    return PipelineModel(stages=[encoder, assembler(cols)])
+    return PipelineModel(stages=[*encoders.stages, assembler(cols)])
 
 
 def vector_elements(col: str, n: int, prefix: str) -> list[Column]:

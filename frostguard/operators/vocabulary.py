@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,17 +79,20 @@ def encoder_from_vocabulary(
     vocab: DataFrame,
     cols: Sequence[str] = CATEGORY_COLUMNS,
     handle_invalid: str = "keep",
-) -> StringIndexerModel:
-    """A fitted multi-column ``StringIndexerModel`` built from a vocabulary table.
+) -> PipelineModel:
+    """Fitted encoders, one ``StringIndexerModel`` per column, built from a vocabulary table.
 
-    Unseen values and NULLs take index n (the vocabulary size) under ``keep``.
+    Each column writes ``<col>_index``; unseen values and NULLs take index n,
+    that column's vocabulary size, under ``keep``.  One model per column
+    keeps every column's own size for that slot.
     """
-    return StringIndexerModel.from_arrays_of_labels(
-        collect_labels(vocab, cols),
-        inputCols=list(cols),
-        outputCols=[f"{c}_index" for c in cols],
-        handleInvalid=handle_invalid,
-    )
+    stages = [
+        StringIndexerModel.from_labels(
+            labels, inputCol=c, outputCol=f"{c}_index", handleInvalid=handle_invalid
+        )
+        for c, labels in zip(cols, collect_labels(vocab, cols))
+    ]
+    return PipelineModel(stages=stages)
 
 
 def unseen_values(rows: DataFrame, vocab: DataFrame, cols: Sequence[str]) -> DataFrame:
