@@ -1,9 +1,9 @@
 -- Newest row per reading id with the number of distinct versions.
-SELECT reading_id,
-       arg_max(device_id, ingested_at) AS device_id, arg_max(date, ingested_at) AS date,
-       arg_max(time, ingested_at) AS time, arg_max(fridge_temperature, ingested_at) AS fridge_temperature,
-       arg_max(temp_condition, ingested_at) AS temp_condition, arg_max(type, ingested_at) AS type,
-       arg_max(label, ingested_at) AS label, arg_max(meta, ingested_at) AS meta,
-       arg_max(source_file, ingested_at) AS source_file, max(ingested_at) AS ingested_at,
-       count(DISTINCT ingested_at) AS versions
-FROM fridge_readings GROUP BY reading_id
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC) AS pos,
+         count(DISTINCT ingested_at) OVER (PARTITION BY reading_id) AS versions
+  FROM fridge_readings
+)
+SELECT reading_id, device_id, date, time, fridge_temperature, temp_condition, type, label, meta,
+       source_file, ingested_at, versions
+FROM ranked WHERE pos = 1

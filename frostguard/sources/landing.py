@@ -196,7 +196,7 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``), so a file is never split across
     tasks or batches, and its lines are numbered from 1 in file order.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value")
     )
     exploded = files.select(
