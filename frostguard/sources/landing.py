@@ -20,9 +20,13 @@ TEXT_COLUMNS = ("date", "time", "temp_condition", "type", "label")
 INTEGER_COLUMNS = ("reading_id", "ts")
 NUMBER_COLUMNS = ("fridge_temperature",)
 
-# One CSV field after the start of the line or a comma: either wholly in
-# double quotes (doubled quotes inside) or anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV field after its leading comma (a comma is put before the line):
+# either wholly in double quotes (doubled quotes inside) or anything up to
+# the next comma.  Every match consumes its comma, so no match is empty and
+# an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# A well-formed quoted field: quotes around text whose inner quotes are doubled.
+QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
@@ -75,11 +79,11 @@ def strip_line(line: Column, line_no: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line: quoted fields lose their quotes and keep inner commas."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^".*"$') & (F.length(f) >= 2),
+            f.rlike(QUOTED_FIELD),
             F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
         ).otherwise(f),
     )
