@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,19 @@ def feature_stages(encoders: PipelineModel, cols: Sequence[str] = DEFAULT_FEATUR
     return PipelineModel(stages=[*encoders.stages, assembler(cols)])
 
 
+def fit_scaled_feature_stages(
+    encoders: PipelineModel, train: DataFrame, cols: Sequence[str] = DEFAULT_FEATURES
+) -> PipelineModel:
+    """Feature stages with the optional scaling stage, fitted on training rows.
+
+    ``scaled_features`` is ``features`` divided by each element's sample
+    standard deviation over ``train``, without centring; a constant
+    element becomes 0.
+    """
+    scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withStd=True, withMean=False)
+    return Pipeline(stages=[*encoders.stages, assembler(cols), scaler]).fit(train)
+
+
 def vector_elements(col: str, n: int, prefix: str) -> list[Column]:
     arr = vector_to_array(F.col(col))
     return [arr[i].alias(f"{prefix}{i}") for i in range(n)]

@@ -30,19 +30,16 @@ def dedupe_copies(df: DataFrame, identity: Sequence[str]) -> DataFrame:
 def latest_versions(df: DataFrame, key: str = "reading_id", version: str = "ingested_at") -> DataFrame:
     """The newest row per key plus ``versions``, the number of distinct version stamps.
 
-    Rows are hash-partitioned once by ``key``; both the per-version collapse
-    of copies and the per-key pick then run inside that partitioning with no
-    further shuffle.  Rows equal in (key, version) must be copies.
+    One aggregation: Spark plans it as partial aggregates per (key, version)
+    and then per key inside each task before each shuffle, so copies and
+    older versions collapse where they are read and even a key holding a
+    large share of all rows ships one row per task.  Rows equal in
+    (key, version) must be copies.
     """
     others = [c for c in df.columns if c != key]
-    per_version = (
-        df.repartition(key)
-        .groupBy(key, version)
-        .agg(F.any_value(F.struct(*others)).alias("row"))
-    )
-    return per_version.groupBy(key).agg(
-        F.max_by(F.col("row"), F.col(version)).alias("row"),
-        F.count(F.lit(1)).alias("versions"),
+    return df.groupBy(key).agg(
+        F.max_by(F.struct(*others), F.col(version)).alias("row"),
+        F.count_distinct(version).alias("versions"),
     ).select(key, *[F.col(f"row.{c}").alias(c) for c in others], "versions")
 
 

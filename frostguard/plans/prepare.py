@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 from frostguard.config import CATEGORY_COLUMNS, SPLIT, SplitSettings
 from frostguard.functions.cleaning import clean_readings, invalid_reason
 from frostguard.operators.features import feature_stages
-from frostguard.operators.split import tag_split
+from frostguard.operators.split import random_split_keyless, tag_split
 from frostguard.operators.vocabulary import encoder_from_vocabulary, fit_vocabulary
-from frostguard.sources.schemas import PREPARED_COLUMNS, PREPARED_READINGS
+from frostguard.sources.csv_files import read_readings_csv
+from frostguard.sources.schemas import FRIDGE_READINGS, PREPARED_COLUMNS, PREPARED_READINGS
 
 # Stored rows: the prepared columns plus the trimmed label text, the reason a
 # row was quarantined and the outcome folder it lives in.
@@ -64,9 +65,17 @@ class PreparedPaths:
         return f"{self.root}/feature_stages"
 
 
-def tagged_rows(readings: DataFrame, split: SplitSettings = SPLIT) -> DataFrame:
-    """Cleaned rows with ``split``, ``reason`` and ``outcome`` (train, test or quarantine)."""
-    cleaned = tag_split(clean_readings(readings), "reading_id", split)
+def tagged_rows(readings: DataFrame, split: SplitSettings = SPLIT, keyed: bool = True) -> DataFrame:
+    """Cleaned rows with ``split``, ``reason`` and ``outcome`` (train, test or quarantine).
+
+    ``keyed`` splits by the hash of ``reading_id``; without a usable key the
+    seeded keyless split is used instead.
+    """
+    if keyed:
+        cleaned = tag_split(clean_readings(readings), "reading_id", split)
+    else:
+        weights = (split.train_weight, 1.0 - split.train_weight)
+        cleaned = random_split_keyless(clean_readings(readings), weights, split.seed)
     reason = invalid_reason("label", "fridge_temperature_log")
     return cleaned.withColumn("reason", reason).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.col("split")).otherwise(F.lit("quarantine"))
@@ -88,10 +97,12 @@ def fit_all_rows_vocabulary(readings: DataFrame) -> DataFrame:
     return fit_vocabulary(readings, CATEGORY_COLUMNS, trim=True)
 
 
-def run_prepare(spark: SparkSession, readings: DataFrame, out_dir: str, split: SplitSettings = SPLIT) -> PreparedPaths:
+def run_prepare(
+    spark: SparkSession, readings: DataFrame, out_dir: str, split: SplitSettings = SPLIT, keyed: bool = True
+) -> PreparedPaths:
     """Write the tagged rows, the vocabulary table and the fitted feature stages."""
     paths = PreparedPaths(out_dir)
-    tagged_rows(readings, split).write.mode("overwrite").partitionBy("outcome").parquet(paths.rows)
+    tagged_rows(readings, split, keyed).write.mode("overwrite").partitionBy("outcome").parquet(paths.rows)
     stored = read_rows(spark, paths)
     fit_vocabulary(vocabulary_input(stored), CATEGORY_COLUMNS, trim=False).write.mode("overwrite").parquet(
         paths.vocabulary
@@ -101,6 +112,13 @@ def run_prepare(spark: SparkSession, readings: DataFrame, out_dir: str, split: S
     return paths
 
 
+def prepare_from_csv(spark: SparkSession, csv_path: str, out_dir: str, split: SplitSettings = SPLIT) -> PreparedPaths:
+    """Prepare raw readings CSV (header row, any column order, optional reading_id)."""
+    readings = read_readings_csv(spark, csv_path, FRIDGE_READINGS)
+    keyed = "reading_id" in spark.read.options(header=True).csv(csv_path).columns
+    return run_prepare(spark, readings, out_dir, split, keyed)
+
+
 def read_rows(spark: SparkSession, paths: PreparedPaths) -> DataFrame:
     return spark.read.schema(STORED_ROWS).parquet(paths.rows)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Marker that the reader maps to NULL; unquoted empty fields are NULL anyway.
@@ -57,3 +58,33 @@ def write_keyed_predictions(
     An empty key list writes the prediction column alone.
     """
     write_csv(scored.select(*key_cols, *value_cols), path)
+
+
+def read_readings_csv(spark: SparkSession, path: str, target: T.StructType, infer: bool = False) -> DataFrame:
+    """Read raw readings CSV (a file or a folder of parts) with a header, by column name.
+
+    Without ``infer`` every field is read as text and only the columns of
+    ``target`` are kept, cast to their declared types (a value that does not
+    fit becomes NULL); columns missing from the file are NULL.  Text is not
+    trimmed, and date and time stay text, so nothing is guessed.  With
+    ``infer`` Spark infers the types in an extra pass, as plain CSV readers do.
+    """
+    reader = spark.read.options(
+        header=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        multiLine=True,
+        escape='"',
+        inferSchema=infer,
+    )
+    raw = reader.csv(path)
+    present = set(raw.columns)
+    cols = []
+    for f in target.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(F.col(f.name).cast("string").alias(f.name))
+        else:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    return raw.select(*cols)

@@ -25,12 +25,22 @@ SEEN_STATE = T.StructType([T.StructField("passed_on", T.BooleanType())])
 
 
 def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a reading the first time its id is seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
+    """Emit the earliest copy of a reading the first time its id is seen.
+
+    Chunks of the group are reduced one at a time to a running earliest
+    row, so a heavily re-sent id never holds all its copies in memory.
+    """
+    earliest = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        candidate = chunk.sort_values("received_at", kind="stable").head(1)
+        if earliest is None or candidate["received_at"].iloc[0] < earliest["received_at"].iloc[0]:
+            earliest = candidate
+    if state.exists or earliest is None:
         return
     state.update((True,))
-    yield rows.sort_values("received_at", kind="stable").head(1)
+    yield earliest
 
 
 def dedupe_stream(

@@ -77,3 +77,39 @@ def test_end_to_end(spark, tiny):
     out = delivery.end_to_end_failure_scoring(spark, tiny)
     assert out.columns == ["reading_id", "label", "prediction"]
     assert out.count() > 0
+
+
+def test_prepare_from_raw_csv_and_score(spark, scratch):
+    # Made-up raw export in the original column order, without a row key.
+    lines = ["date,time,fridge_temperature,temp_condition,type,label"]
+    for i in range(200):
+        temp = 1.0 + (i % 40) * 0.25
+        lines.append(f"03/{1 + i % 28:02d}/2025,{i % 24:02d}:00:00,{temp},{' low' if temp < 6 else 'high '},normal,{' 1' if temp > 6 else '0'}")
+    lines += ["03/01/2025,03:04:05,0,low,normal,0", "3/1/2025,3:04:05,2.5,low,normal,NA"]
+    with open(f"{scratch}/raw.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    paths = run_prepare_from(spark, f"{scratch}/raw.csv", f"{scratch}/prepared")
+    assert read_rows(spark, paths).count() == 202
+    assert read_quarantine(spark, paths).count() == 2
+    trained, metrics = run_training(spark, paths, f"{scratch}/model")
+    assert metrics.first()["accuracy"] > 0.9
+
+
+def run_prepare_from(spark, csv_path, out):
+    from frostguard.plans.prepare import prepare_from_csv
+
+    return prepare_from_csv(spark, csv_path, out)
+
+
+def test_scaling_stage_matches_training_sd(spark, tiny):
+    from frostguard.operators.features import fit_scaled_feature_stages, sample_stddev
+    from frostguard.plans.encoding import all_rows_encoder
+    from frostguard.plans.cleaning import prepare_rows
+    from pyspark.ml.functions import vector_to_array
+
+    rows = prepare_rows(spark, tiny)
+    train = rows.where("split = 'train'")
+    stages = fit_scaled_feature_stages(all_rows_encoder(spark, tiny), train)
+    sd = sample_stddev(train, "fridge_temperature_log")
+    out = stages.transform(rows).select("fridge_temperature_log", vector_to_array("scaled_features")[0].alias("s"))
+    assert out.where(F.abs(F.col("s") - F.col("fridge_temperature_log") / sd) > 1e-9).count() == 0
