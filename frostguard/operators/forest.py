@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostguard.config import FOREST, ForestSettings
-from frostguard.operators.prefix import running_totals
+from frostguard.operators.prefix import bucket_bounds_expr, running_totals
 
 
 def with_class_metadata(df: DataFrame, label_col: str = "label", num_classes: int = 2) -> DataFrame:
@@ -122,21 +123,27 @@ def best_single_cut(train: DataFrame, feature: str = "fridge_temperature_log", l
     """
     per_value = train.groupBy(F.col(feature).alias("cut")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n1")
-    )
-    totals = per_value.agg(F.sum("n").alias("n"), F.sum("n1").alias("n1")).first()
-    if totals is None or not totals["n"]:
-        return None
-    n, n1 = int(totals["n"]), int(totals["n1"])
-    cum = running_totals(per_value, "cut", ["n", "n1"])
-    # Above-cut rule: rows at or below the cut predicted 0, the rest 1.
-    above = F.lit(n1) - F.col("cum_n1") + (F.col("cum_n") - F.col("cum_n1"))
-    below = F.lit(n) - above
-    ranked = cum.select(
-        "cut",
-        F.when(above >= below, F.lit("above")).otherwise(F.lit("below")).alias("side"),
-        F.greatest(above, below).alias("right"),
-    )
-    best = ranked.orderBy(F.col("right").desc(), F.col("side").asc(), F.col("cut").asc()).first()
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Totals and bucket boundaries in one pass over the per-value table.
+        totals = per_value.agg(
+            F.sum("n").alias("n"), F.sum("n1").alias("n1"), bucket_bounds_expr("cut").alias("bounds")
+        ).first()
+        if totals is None or not totals["n"]:
+            return None
+        n, n1 = int(totals["n"]), int(totals["n1"])
+        cum = running_totals(per_value, "cut", ["n", "n1"], bounds=totals["bounds"])
+        # Above-cut rule: rows at or below the cut predicted 0, the rest 1.
+        above = F.lit(n1) - F.col("cum_n1") + (F.col("cum_n") - F.col("cum_n1"))
+        below = F.lit(n) - above
+        ranked = cum.select(
+            "cut",
+            F.when(above >= below, F.lit("above")).otherwise(F.lit("below")).alias("side"),
+            F.greatest(above, below).alias("right"),
+        )
+        best = ranked.orderBy(F.col("right").desc(), F.col("side").asc(), F.col("cut").asc()).first()
+    finally:
+        per_value.unpersist()
     return {"cut": float(best["cut"]), "side": best["side"], "train_accuracy": best["right"] / n}
 
 

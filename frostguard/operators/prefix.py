@@ -11,19 +11,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], buckets: int = 64) -> DataFrame:
+def bucket_bounds_expr(order_col: str, buckets: int = 64) -> Column:
+    """Aggregate expression for the bucket boundaries: approximate quantiles of ``order_col``."""
+    probs = [k / buckets for k in range(1, buckets)]
+    return F.percentile_approx(order_col, probs, 10000)
+
+
+def running_totals(
+    df: DataFrame,
+    order_col: str,
+    sum_cols: Sequence[str],
+    buckets: int = 64,
+    bounds: Sequence[float] | None = None,
+) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows with ``order_col`` <= this row's value.
 
     ``order_col`` must be unique per row (aggregate first), so the running
-    sum at a value includes every row at or below it.
+    sum at a value includes every row at or below it.  ``bounds`` are bucket
+    boundaries from ``bucket_bounds_expr`` when the caller already has them.
     """
-    probs = [k / buckets for k in range(1, buckets)]
-    bounds_row = df.agg(F.percentile_approx(order_col, probs, 10000).alias("b")).first()
-    bounds = sorted(set(bounds_row["b"] or [])) if bounds_row else []
+    if bounds is None:
+        row = df.agg(bucket_bounds_expr(order_col, buckets).alias("b")).first()
+        bounds = row["b"] if row else None
+    bounds = sorted(set(bounds or []))
     if bounds:
         bound_arr = F.array(*[F.lit(float(b)) for b in bounds])
         bucket = F.size(F.filter(bound_arr, lambda b: b < F.col(order_col)))

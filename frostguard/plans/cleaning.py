@@ -144,3 +144,14 @@ def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.arrival_lateness(fridge_readings(spark, tables_dir), "ingested_at")
+
+
+def device_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, failures and failure share per device over the prepared readings.
+
+    Devices with many readings are counted by partial aggregates in every
+    task before the shuffle, so the busiest unit never lands whole in one task.
+    """
+    return R.label_rate_by(prepare_rows(spark, tables_dir), "device_id").select(
+        "device_id", "rows", "failures", "failure_share"
+    )
