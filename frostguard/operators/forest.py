@@ -35,6 +35,19 @@ def forest_classifier(settings: ForestSettings = FOREST, features_col: str = "fe
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input held in fewer partitions than the cluster has cores.
+
+    Forest training makes several passes over its input, so a small table
+    read as one or two file splits would leave most cores idle.  Inputs that
+    already span enough partitions, as any large table does, pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def train_forest(
     train: DataFrame,
     settings: ForestSettings = FOREST,
@@ -42,7 +55,7 @@ def train_forest(
     label_col: str = "label",
 ) -> RandomForestClassificationModel:
     """Fit the forest on ``features`` against the class number in ``label``."""
-    data = with_class_metadata(train.select(features_col, label_col), label_col)
+    data = with_class_metadata(spread_small_input(train.select(features_col, label_col)), label_col)
     return forest_classifier(settings, features_col, label_col).fit(data)
 
 
