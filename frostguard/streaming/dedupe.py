@@ -1,46 +1,46 @@
 """Pass each arriving reading on once, however often gateways re-send it.
 
-Readings are grouped by id inside each micro-batch and checked against a
-per-id flag kept in Spark's state store: an id not passed on before sends
-its earliest copy of the batch and sets the flag; later copies, in the same
-or any later batch, are dropped.  State is kept per id with no timeout,
-because a re-send may come at any time.  The per-id step runs as an
-Arrow-batched pandas function, since the built-in streaming de-duplication
-keeps an arbitrary copy rather than the earliest one within a batch.
+A streaming aggregation keyed by reading id keeps, in Spark's state store,
+the earliest copy seen so far and the first and last micro-batch in which
+the id appeared (``current_timestamp()`` is fixed per micro-batch and is
+restored from the offset log when a batch is replayed).  In update mode each
+batch reports only the ids it touched; an id whose first and last batch are
+both this one is new, and its earliest copy in the batch is passed on.  Ids
+seen before are not passed on again.  Partial aggregation reduces copies in
+every task before the shuffle, so a heavily re-sent id never sits whole in
+one task.  State is kept per id with no expiry, because a re-send may come
+at any time.  Consecutive micro-batches must start in different
+milliseconds, which any batch that reads and writes files does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from frostguard.sources.schemas import INCOMING_READINGS
 from frostguard.streaming.sinks import read_batches, run_available, write_batch
 
-SEEN_STATE = T.StructType([T.StructField("passed_on", T.BooleanType())])
+COLUMNS = INCOMING_READINGS.fieldNames()
 
 
-def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a reading the first time its id is seen.
+def first_copies(arriving: DataFrame) -> DataFrame:
+    """Per reading id: earliest copy so far and the first and last batch time it was seen."""
+    others = [c for c in COLUMNS if c != "reading_id"]
+    stamped = arriving.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy("reading_id").agg(
+        F.min_by(F.struct(*others), F.col("received_at")).alias("row"),
+        F.min("batch_time").alias("first_seen"),
+        F.max("batch_time").alias("last_seen"),
+    )
 
-    Chunks of the group are reduced one at a time to a running earliest
-    row, so a heavily re-sent id never holds all its copies in memory.
-    """
-    earliest = None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        candidate = chunk.sort_values("received_at", kind="stable").head(1)
-        if earliest is None or candidate["received_at"].iloc[0] < earliest["received_at"].iloc[0]:
-            earliest = candidate
-    if state.exists or earliest is None:
-        return
-    state.update((True,))
-    yield earliest
+
+def new_in_batch(updated: DataFrame) -> DataFrame:
+    """The earliest copies of ids that appeared for the first time in this batch."""
+    others = [c for c in COLUMNS if c != "reading_id"]
+    return updated.where(F.col("first_seen") == F.col("last_seen")).select(
+        "reading_id", *[F.col(f"row.{c}").alias(c) for c in others]
+    )
 
 
 def dedupe_stream(
@@ -56,16 +56,11 @@ def dedupe_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    firsts = reader.parquet(source).groupBy("reading_id").applyInPandasWithState(
-        first_copy,
-        outputStructType=INCOMING_READINGS,
-        stateStructType=SEEN_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
     out = f"{out_dir}/readings"
     query = (
-        firsts.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, out, batch_id))
+        first_copies(reader.parquet(source))
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_batch(new_in_batch(batch), out, batch_id))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
