@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +51,6 @@ def fit_scaled_feature_stages(
     return Pipeline(stages=[*encoders.stages, assembler(cols), scaler]).fit(train)
 
 
-def vector_elements(col: str, n: int, prefix: str) -> list[Column]:
-    arr = vector_to_array(F.col(col))
-    return [arr[i].alias(f"{prefix}{i}") for i in range(n)]
-
-
 def sample_stddev(df: DataFrame, col: str) -> float | None:
     """Fit step of the scaler: the sample standard deviation (n-1) of ``col``; one aggregate row."""
     return df.agg(F.stddev_samp(col).alias("sd")).first()["sd"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostguard.plans.cleaning import prepare_rows
-from frostguard.plans.prepare import PreparedPaths, run_prepare
+from frostguard.plans.prepare import PreparedPaths, read_prepared, run_prepare
 from frostguard.plans.scoring import load_model, run_batch_score, run_score_incoming
 from frostguard.plans.training import run_training
 from frostguard.sources.csv_files import read_csv, write_csv, write_keyed_predictions
@@ -85,7 +85,5 @@ def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the prepare job (splits, quarantine, vocabularies, feature stages); returns its rows."""
-    from frostguard.plans.prepare import read_prepared
-
     paths = run_prepare(spark, fridge_readings(spark, tables_dir), f"{job_dir(spark, 'prepare_readings')}/prepared")
     return read_prepared(spark, paths)

@@ -23,13 +23,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
+def _missing_path(err: Exception) -> bool:
+    return getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND"
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written by every batch under ``root`` (empty when nothing was written)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(root)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if _missing_path(err):
             return spark.createDataFrame([], schema)
         raise
     return df.select(*schema.fieldNames())
@@ -41,7 +45,7 @@ def read_earlier_batches(spark: SparkSession, root: str, schema: T.StructType, b
     try:
         df = spark.read.schema(full).parquet(root)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if _missing_path(err):
             return spark.createDataFrame([], schema)
         raise
     return df.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
