@@ -90,3 +90,24 @@ def test_clean_readings_keeps_every_row_and_flags_validity(spark):
     assert [r["valid"] for r in out[1:]] == [False, False, False]
     reasons = C.clean_readings(df).select(C.invalid_reason()).orderBy("reading_id").collect()
     assert sorted(str(r[0]) for r in reasons) == sorted(["None", "temperature", "label+temperature", "temperature"])
+
+
+def test_real_rows_do_not_depend_on_session_zone(spark, tiny):
+    from frostguard.plans import cleaning as Q
+
+    def snapshot():
+        parsed = Q.parse_reading_time(spark, tiny).select("reading_id", "ingested_at", "epoch_seconds")
+        hours = Q.reading_hour(spark, tiny).select("reading_id", "ingested_at", "hour")
+        lateness = Q.arrival_lateness(spark, tiny)
+        return (
+            sorted(map(tuple, parsed.collect()), key=repr),
+            sorted(map(tuple, hours.collect()), key=repr),
+            sorted(map(tuple, lateness.collect()), key=repr),
+        )
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
