@@ -28,8 +28,17 @@ def assemble_array(df: DataFrame, cols: Sequence[str] = DEFAULT_FEATURES, out: s
     )
 
 
+def require_columns(df: DataFrame, cols: Sequence[str], what: str) -> None:
+    """Fail early when ``df`` lacks columns a job needs (encoders would skip them silently)."""
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"{what} needs columns {missing}; the input has {df.columns}")
+
+
 def assembler(cols: Sequence[str] = DEFAULT_FEATURES, out: str = "features", handle_invalid: str = "error") -> VectorAssembler:
-    """The Spark ML vector stage the forest reads."""
+    """The Spark ML vector stage the forest reads.  The label is never a feature."""
+    if "label" in cols or "label_index" in cols:
+        raise ValueError("the label cannot be a feature")
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid=handle_invalid)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from frostguard.config import CATEGORY_COLUMNS, SPLIT, SplitSettings
 from frostguard.functions.cleaning import clean_readings, invalid_reason
-from frostguard.operators.features import feature_stages
+from frostguard.operators.features import feature_stages, require_columns
 from frostguard.operators.split import random_split_keyless, tag_split
 from frostguard.operators.vocabulary import encoder_from_vocabulary, fit_vocabulary
 from frostguard.sources.csv_files import read_readings_csv
@@ -101,6 +101,7 @@ def run_prepare(
     spark: SparkSession, readings: DataFrame, out_dir: str, split: SplitSettings = SPLIT, keyed: bool = True
 ) -> PreparedPaths:
     """Write the tagged rows, the vocabulary table and the fitted feature stages."""
+    require_columns(readings, [f.name for f in FRIDGE_READINGS.fields], "prepare")
     paths = PreparedPaths(out_dir)
     tagged_rows(readings, split, keyed).write.mode("overwrite").partitionBy("outcome").parquet(paths.rows)
     stored = read_rows(spark, paths)

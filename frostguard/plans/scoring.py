@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostguard.functions.cleaning import clean_readings, is_finite
+from frostguard.operators.features import require_columns
 from frostguard.operators.forest import class_probabilities
 from frostguard.operators.readings import dedupe_copies
 from frostguard.plans.prepare import PreparedPaths, read_split
@@ -109,6 +110,8 @@ def run_score_incoming(
     out_dir: str,
 ) -> DataFrame:
     """Clean, score and write keyed predictions and the quarantine; returns the predictions."""
+    needed = ["reading_id", "received_at", "date", "time", "fridge_temperature", "temp_condition", "type"]
+    require_columns(incoming, needed, "scoring")
     paths = IncomingPaths(out_dir)
     scored = score_cleaned_incoming(stages, model, clean_incoming(incoming))
     scored.select(*INCOMING_OUTPUT).write.mode("overwrite").parquet(paths.predictions)

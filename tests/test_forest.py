@@ -99,3 +99,16 @@ def test_quantile_edges_within_rank_error(spark):
     for r in edges:
         share = df.where(F.col("x") <= r["edge"]).count() / 10000
         assert abs(share - r["q"] / 32) <= 0.02
+
+
+def test_label_is_never_a_feature_and_columns_are_checked(spark):
+    import pytest
+
+    from frostguard.operators.features import require_columns
+
+    with pytest.raises(ValueError):
+        assembler(["fridge_temperature_log", "label"])
+    df = spark.createDataFrame([(1, "a")], "reading_id long, type string")
+    with pytest.raises(ValueError):
+        require_columns(df, ["reading_id", "temp_condition"], "test")
+    require_columns(df, ["reading_id"], "test")
