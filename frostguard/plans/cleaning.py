@@ -155,3 +155,20 @@ def device_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.label_rate_by(prepare_rows(spark, tables_dir), "device_id").select(
         "device_id", "rows", "failures", "failure_share"
     )
+
+
+def temperature_drift_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and reading day: readings, mean and sample spread of log temperature.
+
+    Uses the rows the forest trains on (both splits).  A drifting sensor shows
+    as a moving mean or a widening spread before failures are labelled.  The
+    aggregation is partial per task, so the busiest device is never gathered
+    whole in one task.
+    """
+    rows = prepare_rows(spark, tables_dir)
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    return rows.groupBy("device_id", utc_day.alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("fridge_temperature_log").alias("mean_log_temperature"),
+        F.stddev_samp("fridge_temperature_log").alias("sd_log_temperature"),
+    )
