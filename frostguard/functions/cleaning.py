@@ -125,7 +125,8 @@ def clean_readings(readings: DataFrame, keep: tuple[str, ...] | None = None) ->
         "minute": reading_minute(text, ts),
     }
     if "label" in cols:
-        added["label_text"] = trim_spaces("label")
+        # Text labels are trimmed; numeric labels (already cleaned rows) keep their value.
+        added["label_text"] = trim_spaces(F.col("label").cast("string"))
         out = out.withColumns(added)
         out = out.withColumn("label", cast_label("label_text"))
         valid = F.col("label").isNotNull() & is_finite("fridge_temperature_log")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostguard.config import DEFAULT_FEATURES
-from frostguard.functions.cleaning import is_finite
+from frostguard.functions.cleaning import clean_readings, is_finite
 
 
 def usable_features(cols: Sequence[str] = DEFAULT_FEATURES) -> Column:
@@ -60,6 +61,26 @@ def fit_scaled_feature_stages(
     return Pipeline(stages=[*encoders.stages, assembler(cols), scaler]).fit(train)
 
 
+class CleanReadings(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage applying the row-level cleaning, so saved pipelines take raw rows.
+
+    Cleaning is idempotent, so already cleaned rows pass through with the
+    same values.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return clean_readings(dataset)
+
+
+def scoring_stages(encoders: PipelineModel, cols: Sequence[str] = DEFAULT_FEATURES) -> PipelineModel:
+    """Cleaning, encoders and a vector that keeps non-finite values (as NaN).
+
+    Raw readings go straight in; rows whose features are not finite still
+    get a vector, and the scoring job sets their prediction to NULL.
+    """
+    return PipelineModel(stages=[CleanReadings(), *encoders.stages, assembler(cols, handle_invalid="keep")])
+
+
 def sample_stddev(df: DataFrame, col: str) -> float | None:
     """Fit step of the scaler: the sample standard deviation (n-1) of ``col``; one aggregate row."""
     return df.agg(F.stddev_samp(col).alias("sd")).first()["sd"]

@@ -61,7 +61,7 @@ def score_incoming_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "score_incoming_readings")
     paths = run_prepare(spark, fridge_readings(spark, tables_dir), f"{root}/prepared")
     trained, _ = run_training(spark, paths, f"{root}/model")
-    stages = PipelineModel.load(paths.feature_stages)
+    stages = PipelineModel.load(paths.scoring_stages)
     model = load_model(trained.model_path)
     return run_score_incoming(spark, incoming_readings(spark, tables_dir), stages, model, f"{root}/incoming")
 

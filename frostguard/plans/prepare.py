@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from frostguard.config import CATEGORY_COLUMNS, SPLIT, SplitSettings
 from frostguard.functions.cleaning import clean_readings, invalid_reason
-from frostguard.operators.features import feature_stages, require_columns
+from frostguard.operators.features import feature_stages, require_columns, scoring_stages
 from frostguard.operators.split import random_split_keyless, tag_split
 from frostguard.operators.vocabulary import encoder_from_vocabulary, fit_vocabulary
 from frostguard.sources.csv_files import read_readings_csv
@@ -64,6 +64,10 @@ class PreparedPaths:
     def feature_stages(self) -> str:
         return f"{self.root}/feature_stages"
 
+    @property
+    def scoring_stages(self) -> str:
+        return f"{self.root}/scoring_stages"
+
 
 def tagged_rows(readings: DataFrame, split: SplitSettings = SPLIT, keyed: bool = True) -> DataFrame:
     """Cleaned rows with ``split``, ``reason`` and ``outcome`` (train, test or quarantine).
@@ -110,6 +114,7 @@ def run_prepare(
     )
     encoder = encoder_from_vocabulary(read_vocabulary(spark, paths), CATEGORY_COLUMNS, "keep")
     feature_stages(encoder).write().overwrite().save(paths.feature_stages)
+    scoring_stages(encoder).write().overwrite().save(paths.scoring_stages)
     return paths
 
 

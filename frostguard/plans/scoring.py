@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostguard.functions.cleaning import clean_readings, is_finite
-from frostguard.operators.features import require_columns
+from frostguard.operators.features import CleanReadings, require_columns
 from frostguard.operators.forest import class_probabilities
 from frostguard.operators.readings import dedupe_copies
 from frostguard.plans.prepare import PreparedPaths, read_split
@@ -89,6 +89,17 @@ def score_cleaned_incoming(stages: PipelineModel, model: RandomForestClassificat
     )
 
 
+def score_raw(stages: PipelineModel, model: RandomForestClassificationModel, raw: DataFrame) -> DataFrame:
+    """Score raw readings with saved scoring stages (cleaning included) and the forest.
+
+    Rows whose log temperature is not finite get a NULL prediction.
+    """
+    scored = model.transform(stages.transform(raw))
+    return scored.withColumn(
+        "prediction", F.when(is_finite("fridge_temperature_log"), F.col("prediction"))
+    )
+
+
 @dataclass(frozen=True)
 class IncomingPaths:
     root: str
@@ -109,11 +120,19 @@ def run_score_incoming(
     model: RandomForestClassificationModel,
     out_dir: str,
 ) -> DataFrame:
-    """Clean, score and write keyed predictions and the quarantine; returns the predictions."""
+    """Clean, score and write keyed predictions and the quarantine; returns the predictions.
+
+    ``stages`` are either the saved scoring stages, which clean raw rows
+    themselves, or the feature stages, in which case the rows are cleaned
+    here first.
+    """
     needed = ["reading_id", "received_at", "date", "time", "fridge_temperature", "temp_condition", "type"]
     require_columns(incoming, needed, "scoring")
     paths = IncomingPaths(out_dir)
-    scored = score_cleaned_incoming(stages, model, clean_incoming(incoming))
+    if isinstance(stages.stages[0], CleanReadings):
+        scored = score_raw(stages, model, dedupe_copies(incoming, ["reading_id", "received_at"]))
+    else:
+        scored = score_cleaned_incoming(stages, model, clean_incoming(incoming))
     scored.select(*INCOMING_OUTPUT).write.mode("overwrite").parquet(paths.predictions)
     predictions = spark.read.schema(INCOMING_SCORES).parquet(paths.predictions)
     predictions.where(F.col("prediction").isNull()).withColumn(

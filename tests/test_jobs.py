@@ -113,3 +113,21 @@ def test_scaling_stage_matches_training_sd(spark, tiny):
     sd = sample_stddev(train, "fridge_temperature_log")
     out = stages.transform(rows).select("fridge_temperature_log", vector_to_array("scaled_features")[0].alias("s"))
     assert out.where(F.abs(F.col("s") - F.col("fridge_temperature_log") / sd) > 1e-9).count() == 0
+
+
+def test_saved_scoring_stages_take_raw_rows(spark, tiny, flow):
+    from pyspark.ml import PipelineModel
+
+    from frostguard.plans.scoring import clean_incoming, score_cleaned_incoming, score_raw
+    from frostguard.sources.tables import incoming_readings
+
+    _, paths, trained, _ = flow
+    raw = incoming_readings(spark, tiny).dropDuplicates(["reading_id", "received_at"])
+    loaded = PipelineModel.load(paths.scoring_stages)
+    direct = score_raw(loaded, trained.model, raw).select("reading_id", "received_at", "prediction")
+    stages = PipelineModel.load(paths.feature_stages)
+    cleaned = score_cleaned_incoming(stages, trained.model, clean_incoming(raw)).select(
+        "reading_id", "received_at", "prediction"
+    )
+    assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, cleaned.collect()), key=repr)
+    assert direct.where(F.col("prediction").isNull()).count() > 0
