@@ -1,6 +1,9 @@
 import datetime as dt
 import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import types as T
 
 from frostguard.sources.csv_files import read_csv, write_csv, write_keyed_predictions
@@ -53,3 +56,21 @@ def test_keyed_predictions(spark, scratch):
     write_keyed_predictions(df, path, key_cols=[])
     only = T.StructType([T.StructField("prediction", T.DoubleType())])
     assert sorted(r[0] for r in read_csv(spark, path, only).collect()) == [0.0, 1.0, 1.0]
+
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_characters="\x00", blacklist_categories=("Cs",)), max_size=12))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=8))
+def test_csv_roundtrip_any_text(spark, values):
+    import tempfile
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+    df = spark.createDataFrame(list(enumerate(values)), schema)
+    path = tempfile.mkdtemp(prefix="csv-prop-") + "/out"
+    write_csv(df, path)
+    assert sorted(map(tuple, read_csv(spark, path, schema).collect()), key=repr) == sorted(
+        map(tuple, df.collect()), key=repr
+    )

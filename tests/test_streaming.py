@@ -71,3 +71,26 @@ def test_ingest_each_file_once(spark, scratch):
     readings, quarantine = ingest_stream(spark, src, out, max_files_per_trigger=1)
     assert sorted(r["file_name"] for r in readings.collect()) == ["a.csv", "b.csv"]
     assert sorted((r["file_name"], r["reason"]) for r in quarantine.collect()) == [("a.csv", "field_count"), ("b.csv", "field_count")]
+
+
+def test_score_stream_survives_restart(spark, scratch, tiny):
+    from pyspark.ml import PipelineModel
+
+    from frostguard.plans.prepare import run_prepare
+    from frostguard.plans.training import run_training
+    from frostguard.sources.tables import fridge_readings
+    from frostguard.streaming.scoring import score_stream
+
+    paths = run_prepare(spark, fridge_readings(spark, tiny), f"{scratch}/prepared")
+    trained, _ = run_training(spark, paths, f"{scratch}/model")
+    stages = PipelineModel.load(paths.feature_stages)
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    land(spark, src, "f1", [incoming(1, 1, 3.0), incoming(2, 2, 0.0), incoming(1, 1, 3.0)], INCOMING_READINGS)
+    score_stream(spark, src, stages, trained.model, out, max_files_per_trigger=1)
+    # The identical copy of reading 1 arrives again in a later file, with a new reading.
+    land(spark, src, "f2", [incoming(1, 1, 3.0), incoming(3, 3, 9.0)], INCOMING_READINGS)
+    got = score_stream(spark, src, stages, trained.model, out, max_files_per_trigger=1)
+    rows = {(r["reading_id"], r["received_at"]): r["prediction"] for r in got.collect()}
+    assert got.count() == 3 and set(rows) == {(1, T0 + dt.timedelta(minutes=1)), (2, T0 + dt.timedelta(minutes=2)), (3, T0 + dt.timedelta(minutes=3))}
+    assert rows[(2, T0 + dt.timedelta(minutes=2))] is None
+    assert rows[(1, T0 + dt.timedelta(minutes=1))] in (0.0, 1.0)
