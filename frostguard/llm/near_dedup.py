@@ -1,10 +1,12 @@
 """Group near-duplicate documents: banded weighted signatures, checked exactly.
 
 Documents with the same words are one node from the start.  Nodes that share
-a band are first compared with the band's smallest node only, which joins big
-groups of near copies at the cost of one comparison each.  Bands that still
+a band are first compared with one of them only, the node that meets most
+others, which joins big groups of near copies at the cost of one comparison
+each.  Bands that still
 hold several groups have their members compared across groups, so no pair
-that shares a band goes unchecked.  Links are pairs whose sets of five-word
+that shares a band goes unchecked, except where counting shingles that no
+other group has already rules the pair out.  Links are pairs whose sets of five-word
 shingles have a Jaccard similarity of at least 0.8; groups are the connected
 components.
 """
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostguard.llm.components import connected_components
@@ -67,6 +69,25 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _overlap(size: Column, other: Column) -> Column:
+    """Shingles that two sets of these sizes must share to be similar enough."""
+    return SIMILARITY / (1 + SIMILARITY) * (size + other) - 1e-6
+
+
+def _several_groups(members: DataFrame) -> DataFrame:
+    """The members (key, group) of bands that hold more than one group."""
+    split = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return members.join(split.select("key"), "key")
+
+
+def _known_elsewhere(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each of some nodes (node, group), how many of its shingles occur in several groups."""
+    held = sets.join(nodes, "node").select("node", "group", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    shared = held.join(common, "shingle").groupBy("node").agg(F.count("*").alias("known"))
+    return nodes.join(shared, "node", "left").select("node", F.coalesce("known", F.lit(0)).alias("known"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of every row of ``docs`` (doc_id, text): doc_id, class_id, class_size and kept.
 
@@ -92,8 +113,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "nodes",
     )
     bands = nodes.select("node", "size", F.explode("keys").alias("key"))
-    hubs = bands.groupBy("key").agg(F.min(F.struct("node", "size")).alias("hub"), F.count("*").alias("members")).where("members > 1")
-    shared = stored(bands.join(hubs.select("key", "hub"), "key"), "shared")
+    members = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    met = stored(bands.join(members, "key"), "met")
+    # The node that meets most others is the likeliest original of their copies.
+    central = met.groupBy("node").agg(F.sum("members").alias("meets"))
+    hubs = met.join(central, "node").groupBy("key").agg(
+        F.max(F.struct("meets", (-F.col("node")).alias("first"), "node", "size")).alias("hub")
+    )
+    shared = stored(met.select("key", "node", "size").join(hubs, "key"), "shared")
 
     def pairs_of(rows: DataFrame) -> DataFrame:
         """Pairs whose sizes allow the similarity."""
@@ -113,13 +140,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = connected_components(links, f"{base}/first_groups")
     # Bands that hold several groups: compare their members across groups, but for the pairs already checked.
     placed = shared.join(grouped, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("group"))
-    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    mixed = stored(placed.join(split.select("key"), "key"), "mixed")
-    across = mixed.select("key", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("group").alias("group_a")).join(
-        mixed.select("key", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b")),
-        "key",
-    ).where("group_a > group_b")
-    second = pairs_of(across).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    mixed = stored(_several_groups(placed), "mixed")
+    known = stored(_known_elsewhere(sets, mixed.select("node", "group").distinct()), "known")
+    # A node shares no more than what others know of it; that must do for the smallest member it could be like.
+    least = mixed.groupBy("key").agg(F.min("size").alias("least"))
+    able = F.col("known") >= _overlap(F.col("size"), F.greatest("least", SIMILARITY * F.col("size")))
+    open_ = stored(_several_groups(mixed.join(known, "node").join(least, "key").where(able).drop("least")), "open")
+    keys = open_.groupBy("node").agg(F.collect_set("key").alias("keys"))
+    ready = stored(open_.join(keys, "node"), "ready")
+    side = lambda x: ready.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "known", "group", "keys")))
+    across = side("a").join(side("b"), "key").where(
+        (F.col("group_a") > F.col("group_b"))
+        & (F.least("known_a", "known_b") >= _overlap(F.col("size_a"), F.col("size_b")))
+        # Of all bands that a pair shares, one brings it up.
+        & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))
+    )
+    second = (
+        pairs_of(across.select(F.col("node_a").alias("a"), "size_a", F.col("node_b").alias("b"), "size_b"))
+        .join(first, ["a", "b"], "left_anti").join(first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+    )
     groups = connected_components(links.union(_links(second, sets)), f"{base}/groups")
     classes = nodes.join(groups, "node", "left").select("words", "rows", F.coalesce("component", "node").alias("class_id"))
     sizes = classes.groupBy("class_id").agg(F.sum("rows").alias("class_size"))
