@@ -17,7 +17,7 @@ from frostguard.config import CATEGORY_COLUMNS
 # the timestamp is built.
 READING_TIME_PATTERN = (
     r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/([0-9]{4}) "
-    r"([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+    r"([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 )
 
 

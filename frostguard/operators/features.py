@@ -72,13 +72,13 @@ class CleanReadings(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return clean_readings(dataset)
 
 
-def scoring_stages(encoders: PipelineModel, cols: Sequence[str] = DEFAULT_FEATURES) -> PipelineModel:
-    """Cleaning, encoders and a vector that keeps non-finite values (as NaN).
+def scoring_stages(features: PipelineModel, cols: Sequence[str] = DEFAULT_FEATURES) -> PipelineModel:
+    """Cleaning, the encoders of the fitted feature stages and a vector that keeps non-finite values (as NaN).
 
     Raw readings go straight in; rows whose features are not finite still
     get a vector, and the scoring job sets their prediction to NULL.
     """
-    return PipelineModel(stages=[CleanReadings(), *encoders.stages, assembler(cols, handle_invalid="keep")])
+    return PipelineModel(stages=[CleanReadings(), *features.stages[:-1], assembler(cols, handle_invalid="keep")])
 
 
 def sample_stddev(df: DataFrame, col: str) -> float | None:

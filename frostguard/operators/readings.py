@@ -30,16 +30,15 @@ def dedupe_copies(df: DataFrame, identity: Sequence[str]) -> DataFrame:
 def latest_versions(df: DataFrame, key: str = "reading_id", version: str = "ingested_at") -> DataFrame:
     """The newest row per key plus ``versions``, the number of distinct version stamps.
 
-    One aggregation: Spark plans it as partial aggregates per (key, version)
-    and then per key inside each task before each shuffle, so copies and
-    older versions collapse where they are read and even a key holding a
-    large share of all rows ships one row per task.  Rows equal in
+    One aggregation and one shuffle: copies and older versions collapse in the
+    task that reads them, so even a key holding a large share of all rows
+    ships one row and its few version stamps per task.  Rows equal in
     (key, version) must be copies.
     """
     others = [c for c in df.columns if c != key]
     return df.groupBy(key).agg(
         F.max_by(F.struct(*others), F.col(version)).alias("row"),
-        F.count_distinct(version).alias("versions"),
+        F.size(F.collect_set(version)).alias("versions"),
     ).select(key, *[F.col(f"row.{c}").alias(c) for c in others], "versions")
 
 
@@ -48,8 +47,8 @@ def _padded(c: str) -> Column:
     return F.coalesce(x.startswith(" ") | x.endswith(" "), F.lit(False))
 
 
-DATE_PATTERN = r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/([0-9]{4})$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+DATE_PATTERN = r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/([0-9]{4})\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _bad_date(c: str) -> Column:

@@ -23,12 +23,17 @@ def split_bucket(key: str | Column = "reading_id", settings: SplitSettings = SPL
 
 def split_label(bucket: str | Column = "bucket", settings: SplitSettings = SPLIT) -> Column:
     bucket = F.col(bucket) if isinstance(bucket, str) else bucket
-    return F.when(bucket < settings.train_buckets, F.lit("train")).otherwise(F.lit("test"))
+    return F.when(bucket < settings.train_buckets, F.lit("train")).when(bucket.isNotNull(), F.lit("test"))
 
 
 def tag_split(df: DataFrame, key: str = "reading_id", settings: SplitSettings = SPLIT) -> DataFrame:
-    """Add ``split`` ('train' or 'test') from the seeded hash of ``key``."""
-    return df.withColumn("split", split_label(split_bucket(key, settings), settings))
+    """Add ``split`` ('train' or 'test') from the seeded hash of ``key``.
+
+    Rows without a key are hashed by their other values, so they keep the
+    train share instead of all landing in one split.
+    """
+    others = F.xxhash64(F.lit(settings.seed), *[F.col(c) for c in df.columns if c != key])
+    return df.withColumn("split", split_label(split_bucket(F.coalesce(F.col(key), others), settings), settings))
 
 
 def keyed_split_assignment(df: DataFrame, key: str = "reading_id", settings: SplitSettings = SPLIT) -> DataFrame:

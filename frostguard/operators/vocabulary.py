@@ -59,18 +59,30 @@ def fit_vocabulary(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, trim:
     return index_counts(category_counts(df, cols, trim))
 
 
-def vocabulary_arrays(vocab: DataFrame) -> DataFrame:
-    """One row per column with its values in index order and the vocabulary size."""
-    return vocab.groupBy("column_name").agg(
+def _for_each_column(found: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per name in ``cols``, joined with what was found for it."""
+    names = found.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return names.join(found, "column_name", "left")
+
+
+def vocabulary_arrays(vocab: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per column with its values in index order and the vocabulary size.
+
+    Columns named in ``cols`` have a row even if they hold only NULLs.
+    """
+    found = vocab.groupBy("column_name").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("index", "value"))), lambda s: s["value"]
         ).alias("values")
-    ).select("column_name", "values", F.size("values").alias("size"))
+    )
+    values = F.coalesce("values", F.array().cast("array<string>"))
+    every = found if cols is None else _for_each_column(found, cols)
+    return every.select("column_name", values.alias("values"), F.size(values).alias("size"))
 
 
 def collect_labels(vocab: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> list[list[str]]:
     """Bring the (small) vocabularies to the driver, in ``cols`` order."""
-    rows = vocabulary_arrays(vocab).collect()
+    rows = vocabulary_arrays(vocab, cols).collect()
     by_col = {r["column_name"]: list(r["values"]) for r in rows}
     return [by_col.get(c, []) for c in cols]
 
@@ -98,10 +110,8 @@ def encoder_from_vocabulary(
 def unseen_values(rows: DataFrame, vocab: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Values of ``cols`` in ``rows`` missing from the vocabulary, with row and id counts.
 
-    The vocabulary side is one row per known value, the same values a fitted
-    encoder holds in driver memory, so broadcasting it is bounded by the
-    model; the readings side is never shuffled for the join, and a hot value
-    cannot skew it.
+    The distinct values are compared with the vocabulary first, and only
+    readings with one of the few unseen values are counted.
     """
     stacked = rows.select(
         "reading_id",
@@ -111,9 +121,9 @@ def unseen_values(rows: DataFrame, vocab: DataFrame, cols: Sequence[str]) -> Dat
             )
         ),
     ).where(F.col("value").isNotNull())
-    known = F.broadcast(vocab.select("column_name", "value"))
+    unseen = stacked.select("column_name", "value").distinct().join(vocab, ["column_name", "value"], "left_anti")
     return (
-        stacked.join(known, ["column_name", "value"], "left_anti")
+        stacked.join(unseen, ["column_name", "value"])
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("reading_id").alias("distinct_readings"))
     )
@@ -121,6 +131,7 @@ def unseen_values(rows: DataFrame, vocab: DataFrame, cols: Sequence[str]) -> Dat
 
 def approx_distinct_values(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of each column's distinct trimmed values."""
-    return stacked_values(df, cols).groupBy("column_name").agg(
+    found = stacked_values(df, cols).groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct")
     )
+    return _for_each_column(found, cols).na.fill(0, ["approx_distinct"])

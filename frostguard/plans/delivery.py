@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostguard.plans.cleaning import prepare_rows
-from frostguard.plans.prepare import PreparedPaths, read_prepared, run_prepare
-from frostguard.plans.scoring import load_model, run_batch_score, run_score_incoming
+from frostguard.plans.prepare import PreparedPaths, read_prepared, read_split, run_prepare
+from frostguard.plans.scoring import load_model, run_batch_score, run_score_incoming, score, score_drift, score_raw
 from frostguard.plans.training import run_training
 from frostguard.sources.csv_files import read_csv, write_csv, write_keyed_predictions
 from frostguard.sources.schemas import PREPARED_COLUMNS, PREPARED_READINGS
@@ -40,9 +40,12 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores
 
 
-def end_to_end_failure_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw labelled readings to written predictions for the held-out readings, in one job."""
-    root = job_dir(spark, "end_to_end_failure_scoring")
+def end_to_end_failure_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw labelled readings to written predictions for the held-out readings, in one job.
+
+    A rerun with the same ``out_dir`` replaces what a stopped run left there.
+    """
+    root = out_dir or job_dir(spark, "end_to_end_failure_scoring")
     _, _, scores = failure_flow(spark, fridge_readings(spark, tables_dir), root)
     return scores.select("reading_id", "label", "prediction")
 
@@ -61,11 +64,27 @@ def score_incoming_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "score_incoming_readings")
     paths = run_prepare(spark, fridge_readings(spark, tables_dir), f"{root}/prepared")
     trained, _ = run_training(spark, paths, f"{root}/model")
-    stages = PipelineModel.load(paths.scoring_stages)
+    stages = PipelineModel.load(paths.feature_stages)
     model = load_model(trained.model_path)
     return run_score_incoming(spark, incoming_readings(spark, tables_dir), stages, model, f"{root}/incoming")
 
 
+def daily_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted failures per day of new readings against the training rows, to notice a stale model.
+
+    Each new reading counts once, with its first arrival.
+    """
+    root = job_dir(spark, "score_drift")
+    paths = run_prepare(spark, fridge_readings(spark, tables_dir), f"{root}/prepared")
+    trained, _ = run_training(spark, paths, f"{root}/model")
+    stages, model = PipelineModel.load(paths.feature_stages), load_model(trained.model_path)
+    incoming = incoming_readings(spark, tables_dir)
+    others = [c for c in incoming.columns if c != "reading_id"]
+    first = incoming.groupBy("reading_id").agg(F.min_by(F.struct(*others), "received_at").alias("row"))
+    arrivals = score_raw(stages, model, first.select("reading_id", "row.*"))
+    return score_drift(arrivals, score(stages, model, read_split(spark, paths, "train")))
+
+
 _CSV_DATA = T.StructType([f for f in PREPARED_READINGS.fields if f.name != "split"] + [PREPARED_READINGS["split"]])
 
 

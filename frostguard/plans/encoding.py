@@ -24,7 +24,7 @@ def category_index_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.vocabulary_arrays(category_index_fit(spark, tables_dir))
+    return V.vocabulary_arrays(category_index_fit(spark, tables_dir), CATEGORY_COLUMNS)
 
 
 def train_only_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from frostguard.sources import landing as L
 from frostguard.sources.tables import reading_lines
@@ -16,34 +18,36 @@ class IngestPaths:
     root: str
 
     @property
-    def readings(self) -> str:
-        return f"{self.root}/readings"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def lines(self) -> str:
+        return f"{self.root}/lines"
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> IngestPaths:
     """Parse lines once, write accepted rows and quarantined lines, replacing earlier output.
 
-    The classified lines are written first as one table, so the two outputs
-    come from one parse instead of two.
+    One write deals the lines out by outcome, so each is parsed and written once.
     """
     paths = IngestPaths(out_dir)
-    staged = f"{out_dir}/classified"
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     L.accepted_and_quarantined(lines).select(
-        *L.READINGS_COLUMNS, "line", "reason"
-    ).write.mode("overwrite").parquet(staged)
-    classified = spark.read.parquet(staged)
-    L.typed_readings(classified).write.mode("overwrite").parquet(paths.readings)
-    L.quarantined_lines(classified).write.mode("overwrite").parquet(paths.quarantine)
+        *L.READINGS_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason", outcome.alias("outcome")
+    ).write.mode("overwrite").partitionBy("outcome").parquet(paths.lines)
     return paths
 
 
+def read_accepted(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    lines = spark.read.schema(T.StructType([*L.TYPED_READINGS, T.StructField("outcome", T.StringType())]))
+    return lines.parquet(paths.lines).where(F.col("outcome") == "accepted").drop("outcome")
+
+
+def read_quarantined(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    lines = spark.read.schema(T.StructType([*L.QUARANTINE, T.StructField("outcome", T.StringType())]))
+    return lines.parquet(paths.lines).where(F.col("outcome") == "quarantined").drop("outcome")
+
+
 def ingest_reading_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = run_ingest(spark, reading_lines(spark, tables_dir), job_dir(spark, "ingest_reading_files"))
-    return spark.read.schema(L.TYPED_READINGS).parquet(paths.readings)
+    return read_accepted(spark, paths)
 
 
 def csv_scan_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frostguard.functions.cleaning import clean_readings, is_finite
-from frostguard.operators.features import CleanReadings, require_columns
+from frostguard.functions.cleaning import is_finite
+from frostguard.operators.features import require_columns, scoring_stages
 from frostguard.operators.forest import class_probabilities
 from frostguard.operators.readings import dedupe_copies
 from frostguard.plans.prepare import PreparedPaths, read_split
@@ -63,38 +63,12 @@ def run_batch_score(spark: SparkSession, paths: PreparedPaths, model_path: str,
     return read_csv(spark, predictions_path, BATCH_SCORES)
 
 
-def clean_incoming(incoming: DataFrame) -> DataFrame:
-    """Training cleaning rules for unlabelled readings, one row per (reading_id, received_at)."""
-    return clean_readings(dedupe_copies(incoming, ["reading_id", "received_at"]))
-
-
-def score_cleaned_incoming(stages: PipelineModel, model: RandomForestClassificationModel, cleaned: DataFrame) -> DataFrame:
-    """Scores for scorable rows and a NULL prediction for the rest, in one projection.
-
-    Non-finite temperatures are replaced by a placeholder before the vector
-    is built, and their prediction is then set to NULL, so scorable and
-    unscorable rows flow through the same map-only plan.
-    """
-    scorable = is_finite("fridge_temperature_log")
-    safe = cleaned.withColumn("scorable", scorable).withColumn(
-        "fridge_temperature_log_safe",
-        F.when(F.col("scorable"), F.col("fridge_temperature_log")).otherwise(F.lit(0.0)),
-    )
-    feature_stage = stages.stages[-1].copy()
-    feature_stage.setInputCols(["fridge_temperature_log_safe"])
-    encoded = PipelineModel(stages=[*stages.stages[:-1], feature_stage]).transform(safe)
-    scored = model.transform(encoded)
-    return scored.withColumn(
-        "prediction", F.when(F.col("scorable"), F.col("prediction"))
-    )
-
-
 def score_raw(stages: PipelineModel, model: RandomForestClassificationModel, raw: DataFrame) -> DataFrame:
-    """Score raw readings with saved scoring stages (cleaning included) and the forest.
+    """Clean and score raw readings, arriving or stored, with the saved feature stages and the forest.
 
     Rows whose log temperature is not finite get a NULL prediction.
     """
-    scored = model.transform(stages.transform(raw))
+    scored = model.transform(scoring_stages(stages).transform(raw))
     return scored.withColumn(
         "prediction", F.when(is_finite("fridge_temperature_log"), F.col("prediction"))
     )
@@ -120,22 +94,32 @@ def run_score_incoming(
     model: RandomForestClassificationModel,
     out_dir: str,
 ) -> DataFrame:
-    """Clean, score and write keyed predictions and the quarantine; returns the predictions.
-
-    ``stages`` are either the saved scoring stages, which clean raw rows
-    themselves, or the feature stages, in which case the rows are cleaned
-    here first.
-    """
+    """Clean, score and write keyed predictions and the quarantine; returns the predictions."""
     needed = ["reading_id", "received_at", "date", "time", "fridge_temperature", "temp_condition", "type"]
     require_columns(incoming, needed, "scoring")
     paths = IncomingPaths(out_dir)
-    if isinstance(stages.stages[0], CleanReadings):
-        scored = score_raw(stages, model, dedupe_copies(incoming, ["reading_id", "received_at"]))
-    else:
-        scored = score_cleaned_incoming(stages, model, clean_incoming(incoming))
+    scored = score_raw(stages, model, dedupe_copies(incoming, ["reading_id", "received_at"]))
     scored.select(*INCOMING_OUTPUT).write.mode("overwrite").parquet(paths.predictions)
     predictions = spark.read.schema(INCOMING_SCORES).parquet(paths.predictions)
     predictions.where(F.col("prediction").isNull()).withColumn(
         "reason", F.lit("temperature")
     ).write.mode("overwrite").parquet(paths.quarantine)
     return predictions
+
+
+def score_drift(first_arrivals: DataFrame, train: DataFrame) -> DataFrame:
+    """Share of predicted failures per UTC day of new readings beside that of the training rows.
+
+    Both inputs have ``prediction``; new readings also have ``timestamp``,
+    and those without one share a row with day NULL.
+    """
+    failed = F.count_if(F.col("prediction") == 1.0)
+    training = train.agg((failed / F.nullif(F.count("prediction"), F.lit(0))).alias("training_share"))
+    days = first_arrivals.groupBy(F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone())).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("prediction").alias("scored"), failed.alias("predicted_failures")
+    )
+    share = F.col("predicted_failures") / F.nullif(F.col("scored"), F.lit(0))
+    # One row joins every day.
+    return days.withColumn("predicted_share", share).join(F.broadcast(training)).withColumn(
+        "drift", F.col("predicted_share") - F.col("training_share")
+    )

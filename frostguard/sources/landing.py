@@ -23,10 +23,11 @@ NUMBER_COLUMNS = ("fridge_temperature",)
 # One CSV field after its leading comma (a comma is put before the line):
 # either wholly in double quotes (doubled quotes inside) or anything up to
 # the next comma.  Every match consumes its comma, so no match is empty and
-# an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# an empty first field is not skipped.  The quoted part never gives back what
+# it has read, so a field may be of any length.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 # A well-formed quoted field: quotes around text whose inner quotes are doubled.
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+QUOTED_FIELD = r'\A"(?:[^"]|"")*+"\z'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
@@ -84,7 +85,7 @@ def split_fields(text: Column) -> Column:
         raw,
         lambda f: F.when(
             f.rlike(QUOTED_FIELD),
-            F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
+            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 

@@ -48,14 +48,11 @@ def dedupe_stream(
     source: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Run the de-duplicating stream over everything available; returns the passed-on rows."""
     reader = spark.readStream.schema(INCOMING_READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     out = f"{out_dir}/readings"
     query = (
         first_copies(reader.parquet(source))

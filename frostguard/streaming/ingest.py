@@ -1,24 +1,24 @@
-"""Ingest landed CSV files as they arrive, each file once.
-
-Whole files arrive together in a micro-batch, so each batch is parsed with
-the batch parser (the per-file header window stays inside the batch).
-File names already ingested by earlier batches are kept in a small log, one
-row per file, and a batch's lines of those files are skipped, so a file
-landing twice is ingested once.  Accepted rows, quarantined lines and the
-file log are written per batch and rewritten on replay.
+"""Ingest landed CSV files as they arrive, each line once.
+
+A batch is parsed with the batch parser.  Lines already taken by earlier
+batches are skipped, so a file landing twice is ingested once.  A file's
+lines may also come in several batches: its header line is kept for later
+ones, and lines that come before their header wait for it.  Accepted rows,
+quarantined lines and these logs are written per batch and rewritten on
+replay.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostguard.sources import landing as L
 from frostguard.sources.schemas import READING_LINES
-from frostguard.streaming.sinks import read_batches, read_earlier_batches, run_available, write_batch
+from frostguard.streaming.sinks import read_batch, read_batches, read_earlier_batches, run_available, write_batch
 
-FILES = T.StructType([T.StructField("file_name", T.StringType())])
+LINE_KEY = ["file_name", "line_no"]
+TAKEN = T.StructType([READING_LINES[c] for c in LINE_KEY])
 
 
 def ingest_stream(
@@ -26,26 +26,39 @@ def ingest_stream(
     source: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Run the ingest stream over everything available; returns (readings, quarantine)."""
-    readings, quarantine, files = f"{out_dir}/readings", f"{out_dir}/quarantine", f"{out_dir}/files"
+    """Run the ingest stream over everything available; returns (readings, quarantine).
+
+    Lines whose file has no header yet are in neither; ``<out_dir>/waiting`` has them.
+    """
+    readings, quarantine, taken, headers, waiting = (
+        f"{out_dir}/{name}" for name in ("readings", "quarantine", "taken", "headers", "waiting")
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        seen = read_earlier_batches(spark, files, FILES, batch_id).distinct()
-        fresh = batch.join(seen, "file_name", "left_anti")
-        classified = L.accepted_and_quarantined(fresh).select(*L.READINGS_COLUMNS, "line", "reason")
-        classified.persist()
+        # Only logs of files that this batch touches matter.
+        left = read_batch(spark, waiting, READING_LINES, batch_id - 1)
+        arrived = batch.dropDuplicates(LINE_KEY).join(
+            read_earlier_batches(spark, taken, TAKEN, batch_id), LINE_KEY, "left_anti"
+        ).persist()
+        known = read_earlier_batches(spark, headers, READING_LINES, batch_id)
+        lines = arrived.unionByName(left)
+        first = known.unionByName(lines.where("line_no = 1"))
+        ready = lines.join(first.select("file_name"), "file_name", "left_semi")
+        # An earlier header joins its file's lines for parsing and is left out again as a header.
+        parsed = ready.unionByName(known.join(ready.select("file_name"), "file_name", "left_semi"))
+        classified = L.accepted_and_quarantined(parsed).select(*L.READINGS_COLUMNS, "line", "reason").persist()
         write_batch(L.typed_readings(classified), readings, batch_id)
         write_batch(L.quarantined_lines(classified), quarantine, batch_id)
-        write_batch(fresh.select("file_name").distinct(), files, batch_id)
+        write_batch(arrived.select(*LINE_KEY), taken, batch_id)
+        write_batch(arrived.where("line_no = 1"), headers, batch_id)
+        write_batch(lines.join(first.select("file_name"), "file_name", "left_anti"), waiting, batch_id)
         classified.unpersist()
+        arrived.unpersist()
 
     reader = spark.readStream.schema(READING_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     query = (
         reader.parquet(source).writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{out_dir}/checkpoint")

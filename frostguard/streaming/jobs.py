@@ -1,4 +1,8 @@
-"""Streaming jobs over the source tables, each run until the available input is consumed."""
+"""Streaming jobs over the source tables, each run until the available input is consumed.
+
+A job started again with the same ``out_dir`` goes on where it stopped;
+without one, each call starts a new job in a folder of its own.
+"""
 
 from __future__ import annotations
 
@@ -16,34 +20,35 @@ from frostguard.streaming.upsert import upsert_stream
 from frostguard.workspace import job_dir
 
 
-def table_file(name: str) -> str:
-    """File name filter that picks one table out of the tables folder."""
-    return f"{name}.parquet"
+def table_source(tables_dir: str, name: str) -> str:
+    """A table as a stream's source, whether it is one file or a folder of part files.
+
+    The brackets make it a pattern, which is how a stream accepts a single file.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
 
 
-def stream_score_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_incoming(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the labelled readings, then score incoming readings as a stream."""
-    root = job_dir(spark, "stream_score_incoming")
+    root = out_dir or job_dir(spark, "stream_score_incoming")
     paths = run_prepare(spark, fridge_readings(spark, tables_dir), f"{root}/prepared")
     trained, _ = run_training(spark, paths, f"{root}/model")
     stages = PipelineModel.load(paths.feature_stages)
     model = load_model(trained.model_path)
-    return score_stream(
-        spark, tables_dir, stages, model, f"{root}/stream", file_glob=table_file("incoming_readings")
-    )
+    return score_stream(spark, table_source(tables_dir, "incoming_readings"), stages, model, f"{root}/stream")
 
 
-def stream_ingest_reading_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "stream_ingest_reading_files")
-    readings, _ = ingest_stream(spark, tables_dir, root, file_glob=table_file("reading_lines"))
+def stream_ingest_reading_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = out_dir or job_dir(spark, "stream_ingest_reading_files")
+    readings, _ = ingest_stream(spark, table_source(tables_dir, "reading_lines"), root)
     return readings
 
 
-def stream_dedupe_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "stream_dedupe_incoming")
-    return dedupe_stream(spark, tables_dir, root, file_glob=table_file("incoming_readings"))
+def stream_dedupe_incoming(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = out_dir or job_dir(spark, "stream_dedupe_incoming")
+    return dedupe_stream(spark, table_source(tables_dir, "incoming_readings"), root)
 
 
-def stream_upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "stream_upsert_readings")
-    return upsert_stream(spark, tables_dir, root, file_glob=table_file("fridge_readings"))
+def stream_upsert_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = out_dir or job_dir(spark, "stream_upsert_readings")
+    return upsert_stream(spark, table_source(tables_dir, "fridge_readings"), root)

@@ -2,8 +2,8 @@
 
 The stream reads arriving readings with an explicit schema, drops exact
 re-deliveries with Spark's state store (keyed by reading id and arrival
-time, bounded by a watermark on arrival time), cleans and scores each row
-as the batch job does, and appends keyed predictions and the quarantine of
+time, and kept for good: a reading or its copy may come at any time and none
+may be lost), cleans and scores each row as the batch job does, and appends keyed predictions and the quarantine of
 unscorable rows.  Progress and dedupe state live in the checkpoint, so a
 restarted job resumes where it stopped without loss or repeats.
 """
@@ -15,8 +15,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostguard.functions.cleaning import clean_readings
-from frostguard.plans.scoring import INCOMING_OUTPUT, INCOMING_SCORES, score_cleaned_incoming
+from frostguard.plans.scoring import INCOMING_OUTPUT, INCOMING_SCORES, score_raw
 from frostguard.sources.schemas import INCOMING_READINGS
 from frostguard.streaming.sinks import read_batches, run_available, write_batch
 
@@ -27,31 +26,14 @@ def score_stream(
     stages: PipelineModel,
     model: RandomForestClassificationModel,
     out_dir: str,
-    arrival_delay: str = "1 day",
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """Run the scoring stream over everything available at ``source``; returns all predictions.
-
-    ``arrival_delay`` bounds how far out of arrival order a re-delivered
-    copy may come and still be recognised; the dedupe state older than
-    that is dropped.
-    """
+    """Run the scoring stream over everything available at ``source``; returns all predictions."""
     reader = spark.readStream.schema(INCOMING_READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    # The watermark needs an instant; the arrival wall-clock is cast to one.
-    # It is a function of received_at, so keying on it changes no match.
-    arriving = (
-        reader.parquet(source)
-        .withColumn("arrival_instant", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrival_instant", arrival_delay)
-        .dropDuplicates(["reading_id", "received_at", "arrival_instant"])
-        .drop("arrival_instant")
-    )
-    scored = score_cleaned_incoming(stages, model, clean_readings(arriving)).select(*INCOMING_OUTPUT)
+    arriving = reader.parquet(source).dropDuplicates(["reading_id", "received_at"])
+    scored = score_raw(stages, model, arriving).select(*INCOMING_OUTPUT)
     predictions, quarantine = f"{out_dir}/predictions", f"{out_dir}/quarantine"
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -51,6 +51,16 @@ def read_earlier_batches(spark: SparkSession, root: str, schema: T.StructType, b
     return df.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
 
 
+def read_batch(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows written by one batch (none if it wrote nothing)."""
+    try:
+        return spark.read.schema(schema).parquet(batch_folder(root, batch_id))
+    except Exception as err:
+        if _missing_path(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until a query started with an available-now trigger has consumed its input."""
     query.awaitTermination()

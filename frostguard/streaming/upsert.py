@@ -1,43 +1,65 @@
 """Merge arriving readings and corrections into a table keyed by reading id.
 
-Spark's state store holds the newest version of every reading: a streaming
-aggregation keeps, per id, the row with the greatest ingestion time, so an
-unseen id is inserted, a newer version replaces the stored one and an
-older one leaves it as it was.  Each batch appends the rows whose state it
-touched to a change log (one folder per batch, rewritten on replay), and
-the keyed table is the newest logged row per id; ``compact`` writes it out
-as a plain snapshot.
+The table is dealt into parts by a hash of the reading id.  Each batch takes
+its newest row per reading, reads the parts those fall into as earlier
+batches left them, and writes the merged parts into a folder of its own;
+a small log says which batch holds the present state of each part.  No part
+is overwritten while it is read, parts that a batch doesn't touch stay as
+they are, and a replayed batch starts from the same state and writes the
+same rows again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from frostguard.operators.readings import latest_versions
 from frostguard.sources.schemas import FRIDGE_READINGS
-from frostguard.streaming.sinks import read_batches, run_available, write_batch
+from frostguard.streaming.sinks import batch_folder, read_earlier_batches, run_available, write_batch
 
-COLUMNS = FRIDGE_READINGS.fieldNames()
+#: Parts of the table.  A job keeps the number it started with.
+PARTS = 64
+PART_LOG = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("written_by", T.LongType())])
 
 
-def newest_per_reading(rows: DataFrame) -> DataFrame:
-    others = [c for c in COLUMNS if c != "reading_id"]
-    return rows.groupBy("reading_id").agg(
-        F.max_by(F.struct(*others), F.col("ingested_at")).alias("row")
-    ).select("reading_id", *[F.col(f"row.{c}").alias(c) for c in others])
+def part_of(reading_id: str = "reading_id") -> F.Column:
+    return F.pmod(F.xxhash64(reading_id), F.lit(PARTS)).cast("int")
 
 
-def keyed_table(spark: SparkSession, changes: str) -> DataFrame:
-    """The keyed readings table: the newest logged version of each reading."""
-    log = read_batches(spark, changes, FRIDGE_READINGS)
-    return latest_versions(log, "reading_id", "ingested_at").drop("versions")
+def present_parts(spark: SparkSession, out_dir: str, before: int) -> dict[int, int]:
+    """The batch that holds each part's present state, as batches up to ``before`` left it."""
+    log = read_earlier_batches(spark, f"{out_dir}/part_log", PART_LOG, before)
+    return {r["part"]: r["written_by"] for r in log.groupBy("part").agg(F.max("written_by").alias("written_by")).collect()}
 
 
-def compact(spark: SparkSession, changes: str, table_path: str) -> DataFrame:
-    """Write the keyed table as one snapshot and return it."""
-    keyed_table(spark, changes).write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(FRIDGE_READINGS).parquet(table_path)
+def read_parts(spark: SparkSession, out_dir: str, parts: dict[int, int]) -> DataFrame:
+    """The rows of some parts, each read from the batch that wrote it last."""
+    if not parts:
+        return spark.createDataFrame([], FRIDGE_READINGS)
+    paths = [f"{batch_folder(f'{out_dir}/table', batch)}/part={part}" for part, batch in sorted(parts.items())]
+    return spark.read.schema(FRIDGE_READINGS).parquet(*paths)
+
+
+def keyed_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The keyed readings table as the last batch left it."""
+    return read_parts(spark, out_dir, present_parts(spark, out_dir, 2**62))
+
+
+def merge_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Merge a batch's rows into the parts they belong to; the newest version of a reading wins."""
+    spark = batch.sparkSession
+    arriving = latest_versions(batch).drop("versions").persist()
+    touched = {r["part"] for r in arriving.select(part_of().alias("part")).distinct().collect()}
+    present = {p: b for p, b in present_parts(spark, out_dir, batch_id).items() if p in touched}
+    merged = latest_versions(read_parts(spark, out_dir, present).unionByName(arriving)).drop("versions")
+    merged.withColumn("part", part_of()).write.mode("overwrite").partitionBy("part").parquet(
+        batch_folder(f"{out_dir}/table", batch_id)
+    )
+    # The log comes last: until it is written, readers see the state before this batch.
+    write_batch(spark.createDataFrame([(p, batch_id) for p in sorted(touched)], PART_LOG), f"{out_dir}/part_log", batch_id)
+    arriving.unpersist()
 
 
 def upsert_stream(
@@ -45,22 +67,17 @@ def upsert_stream(
     source: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Run the upsert stream over everything available; returns the keyed table."""
     reader = spark.readStream.schema(FRIDGE_READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    merged = newest_per_reading(reader.parquet(source))
-    changes = f"{out_dir}/changes"
     query = (
-        merged.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, changes, batch_id))
+        reader.parquet(source).writeStream
+        .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, out_dir))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    return compact(spark, changes, f"{out_dir}/table")
+    return keyed_table(spark, out_dir)

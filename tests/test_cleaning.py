@@ -111,3 +111,10 @@ def test_real_rows_do_not_depend_on_session_zone(spark, tiny):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_times_with_a_line_break_are_unusable(spark):
+    from frostguard.functions.cleaning import parse_reading_time
+
+    rows = spark.createDataFrame([("03/01/2025 00:00:00\n",), ("03/01/2025 00:00:00\r",), ("03/01/2025 00:00:00",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_reading_time("t")).collect()] == [True, True, False]

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from frostguard.config import ForestSettings
 from frostguard.operators import forest as M
-from frostguard.plans import delivery, modeling
+from frostguard.plans import cleaning, delivery, modeling
 from frostguard.plans.prepare import read_prepared, read_quarantine, read_rows, run_prepare
 from frostguard.plans.scoring import load_model, run_batch_score
 from frostguard.plans.training import newest_recorded_run, read_runs, run_tracked_training, run_training
@@ -76,7 +76,10 @@ def test_model_roundtrip_and_threshold(spark, tiny):
 def test_end_to_end(spark, tiny):
     out = delivery.end_to_end_failure_scoring(spark, tiny)
     assert out.columns == ["reading_id", "label", "prediction"]
-    assert out.count() > 0
+    held_out = cleaning.prepare_rows(spark, tiny).where("split = 'test'")
+    assert out.count() == held_out.count() > 0
+    usual = held_out.groupBy("label").count().agg(F.max("count")).first()[0] / held_out.count()
+    assert out.where("label = prediction").count() / out.count() >= usual - 0.01
 
 
 def test_prepare_from_raw_csv_and_score(spark, scratch):
@@ -115,19 +118,48 @@ def test_scaling_stage_matches_training_sd(spark, tiny):
     assert out.where(F.abs(F.col("s") - F.col("fridge_temperature_log") / sd) > 1e-9).count() == 0
 
 
-def test_saved_scoring_stages_take_raw_rows(spark, tiny, flow):
+def test_saved_stages_score_raw_rows_like_prepared_ones(spark, tiny, flow):
     from pyspark.ml import PipelineModel
 
-    from frostguard.plans.scoring import clean_incoming, score_cleaned_incoming, score_raw
+    from frostguard.functions.cleaning import clean_readings, is_finite
+    from frostguard.plans.scoring import score, score_raw
     from frostguard.sources.tables import incoming_readings
 
     _, paths, trained, _ = flow
     raw = incoming_readings(spark, tiny).dropDuplicates(["reading_id", "received_at"])
-    loaded = PipelineModel.load(paths.scoring_stages)
-    direct = score_raw(loaded, trained.model, raw).select("reading_id", "received_at", "prediction")
     stages = PipelineModel.load(paths.feature_stages)
-    cleaned = score_cleaned_incoming(stages, trained.model, clean_incoming(raw)).select(
-        "reading_id", "received_at", "prediction"
-    )
-    assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, cleaned.collect()), key=repr)
-    assert direct.where(F.col("prediction").isNull()).count() > 0
+    columns = ["reading_id", "received_at", "prediction"]
+    direct = score_raw(stages, trained.model, raw).select(*columns)
+    usable = clean_readings(raw).where(is_finite("fridge_temperature_log"))
+    cleaned = score(stages, trained.model, usable).select(*columns)
+    scored = direct.where(F.col("prediction").isNotNull())
+    assert sorted(map(tuple, scored.collect()), key=repr) == sorted(map(tuple, cleaned.collect()), key=repr)
+    assert direct.count() == raw.count() > scored.count()
+
+
+def test_feature_stages_roundtrip_equals_stages_before_saving(spark, tiny):
+    from frostguard.plans import encoding
+
+    before = encoding.feature_stages_apply(spark, tiny)
+    after = encoding.feature_stages_roundtrip(spark, tiny).select(*before.columns)
+    assert before.count() > 0
+    assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
+
+
+def test_rerun_replaces_outputs_and_run_table_grows(spark, tiny, scratch):
+    first = sorted(map(tuple, delivery.end_to_end_failure_scoring(spark, tiny, f"{scratch}/flow").collect()))
+    again = sorted(map(tuple, delivery.end_to_end_failure_scoring(spark, tiny, f"{scratch}/flow").collect()))
+    assert first == again
+    for _ in range(2):
+        modeling.tracked_training(spark, tiny, f"{scratch}/tracked")
+    assert read_runs(spark, f"{scratch}/tracked/runs").count() == 2
+
+
+def test_score_drift_counts_every_reading_once(spark, tiny):
+    from frostguard.sources.tables import incoming_readings
+
+    rows = delivery.daily_score_drift(spark, tiny).collect()
+    assert sum(r["readings"] for r in rows) == incoming_readings(spark, tiny).select("reading_id").distinct().count()
+    assert len({r["day"] for r in rows}) == len(rows) and len({r["training_share"] for r in rows}) == 1
+    for r in rows:
+        assert r["predicted_share"] == (r["predicted_failures"] / r["scored"] if r["scored"] else None)

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from frostguard.sources import landing as L
 from frostguard.sources.schemas import READING_LINES
 
@@ -85,3 +87,10 @@ def test_lines_from_files(spark, scratch):
         fh.write("reading_id,date\r\n1,05/21/2025\r\n")
     got = L.lines_from_files(spark, scratch).orderBy("line_no").collect()
     assert [(r["line_no"], r["line"]) for r in got] == [(1, "reading_id,date\r"), (2, "1,05/21/2025\r")]
+
+
+def test_long_and_odd_quoted_fields(spark):
+    long = "x" * 300_000
+    rows = [(f'"{long}",b',), ('"' + '""' * 5000 + '",b',), ('"' + "y" * 50_000,), ('"a\rb",c',)]
+    got = [r[0] for r in spark.createDataFrame(rows, "line string").select(L.split_fields(F.col("line"))).collect()]
+    assert got == [[long, "b"], ['"' * 5000, "b"], ['"' + "y" * 50_000], ["a\rb", "c"]]

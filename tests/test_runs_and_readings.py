@@ -73,3 +73,12 @@ def test_quality_report_and_lateness(spark):
     assert bands["unknown"]["rows"] == 3 and bands["unknown"]["max_lag_seconds"] is None
     assert bands["early"]["max_lag_seconds"] == -3570
     assert abs(sum(b["share"] for b in bands.values()) - 1.0) < 1e-12
+
+
+def test_latest_versions_shuffle_once(spark):
+    from frostguard.operators.readings import latest_versions
+
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "b")], "reading_id long, ingested_at long, x string")
+    found = latest_versions(rows)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
+    assert [tuple(r) for r in found.collect()] == [(1, 2, "b", 2)]

@@ -94,3 +94,58 @@ def test_score_stream_survives_restart(spark, scratch, tiny):
     assert got.count() == 3 and set(rows) == {(1, T0 + dt.timedelta(minutes=1)), (2, T0 + dt.timedelta(minutes=2)), (3, T0 + dt.timedelta(minutes=3))}
     assert rows[(2, T0 + dt.timedelta(minutes=2))] is None
     assert rows[(1, T0 + dt.timedelta(minutes=1))] in (0.0, 1.0)
+
+
+def test_score_stream_keeps_readings_that_arrive_days_late(spark, scratch, tiny):
+    from pyspark.ml import PipelineModel
+
+    from frostguard.plans.prepare import run_prepare
+    from frostguard.plans.training import run_training
+    from frostguard.sources.tables import fridge_readings
+    from frostguard.streaming.scoring import score_stream
+
+    paths = run_prepare(spark, fridge_readings(spark, tiny), f"{scratch}/prepared")
+    trained, _ = run_training(spark, paths, f"{scratch}/model")
+    stages = PipelineModel.load(paths.feature_stages)
+    src, out, day = f"{scratch}/in", f"{scratch}/out", 24 * 60
+    land(spark, src, "f1", [incoming(1, 5 * day, 3.0), incoming(2, 6 * day, 3.0)], INCOMING_READINGS)
+    score_stream(spark, src, stages, trained.model, out)
+    land(spark, src, "f2", [incoming(3, day, 3.0), incoming(1, 5 * day, 3.0)], INCOMING_READINGS)
+    got = score_stream(spark, src, stages, trained.model, out)
+    assert sorted(r["reading_id"] for r in got.collect()) == [1, 2, 3]
+
+
+def test_ingest_takes_a_file_whose_lines_come_in_several_batches(spark, scratch):
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    text = ["reading_id,date,time,fridge_temperature,temp_condition,type,label"] + [f"{i},06/01/2025,00:00:00,1.0,low,normal,0" for i in range(5)]
+    rows = [(i, "a.csv", i + 1, line, T0) for i, line in enumerate(text)]
+    late = [(10 + i, "b.csv", i + 1, line, T0) for i, line in enumerate(text)]
+    # The end of b.csv comes before its header.
+    for name, part in (("f1", rows[:3] + late[3:]), ("f2", rows[2:]), ("f3", late[:3])):
+        land(spark, src, name, part, READING_LINES)
+        readings, quarantine = ingest_stream(spark, src, out)
+    assert sorted(r["line_id"] for r in readings.collect()) == [1, 2, 3, 4, 5, 11, 12, 13, 14, 15]
+    assert quarantine.count() == 0
+
+
+def test_upsert_table_is_right_after_every_batch_and_replay(spark, scratch):
+    from frostguard.streaming.upsert import keyed_table, merge_batch
+
+    batches = [[fridge(1, 1, 1.0), fridge(2, 2, 2.0)], [fridge(1, 0, 9.0), fridge(3, 1, 3.0)], [fridge(2, 5, 2.5)]]
+    expected = [{1: 1.0, 2: 2.0}, {1: 1.0, 2: 2.0, 3: 3.0}, {1: 1.0, 2: 2.5, 3: 3.0}]
+    for number, (rows, want) in enumerate(zip(batches, expected)):
+        for _ in range(2):
+            merge_batch(spark.createDataFrame(rows, FRIDGE_READINGS), number, scratch)
+            assert {r["reading_id"]: r["fridge_temperature"] for r in keyed_table(spark, scratch).collect()} == want
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch, tiny):
+    from frostguard.streaming import jobs
+
+    for name in ("incoming_readings", "reading_lines", "fridge_readings"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.stream_dedupe_incoming, jobs.stream_ingest_reading_files, jobs.stream_upsert_readings, jobs.stream_score_incoming):
+        single, folder = job(spark, tiny), job(spark, scratch)
+        key = "line_id" if "line_id" in single.columns else "reading_id"
+        assert single.count() == folder.count() > 0
+        assert single.select(key).exceptAll(folder.select(key)).count() == 0

@@ -53,3 +53,12 @@ def test_approx_distinct_close_to_exact(spark):
     df = spark.range(20000).select((F.col("id") % 977).cast("string").alias("c"))
     got = V.approx_distinct_values(df, ["c"]).first()["approx_distinct"]
     assert abs(got - 977) <= round(0.05 * 977)
+
+
+def test_columns_of_nulls_have_an_empty_vocabulary(spark):
+    rows = spark.createDataFrame([("low", None)], "temp_condition string, type string")
+    cols = ("temp_condition", "type")
+    arrays = V.vocabulary_arrays(V.fit_vocabulary(rows, cols), cols).collect()
+    assert {r["column_name"]: (list(r["values"]), r["size"]) for r in arrays} == {"temp_condition": (["low"], 1), "type": ([], 0)}
+    sizes = {r["column_name"]: r["approx_distinct"] for r in V.approx_distinct_values(rows, cols).collect()}
+    assert sizes == {"temp_condition": 1, "type": 0}
