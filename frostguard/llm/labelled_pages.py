@@ -69,10 +69,10 @@ def labelled_page(seed: int) -> tuple[str, str]:
     w.html.append("<header>" if inner_header else "")
     w.text(w.draw.choice(["h1", "h1", "h2"]), w.words(2, 12, w.draw.choice(["", "."])))
     w.html.append("</header>" if inner_header else "")
-    for _ in range(w.draw.randint(1, 12)):
+    for _ in range(w.draw.choice([1, 2, 4, 12])):
         part = w.draw.random()
         if part < 0.75:
-            w.text("p", w.words(1, 90, w.draw.choice([".", ".", "!!", ""])))
+            w.text("p", w.words(1, w.draw.choice([3, 12, 90]), w.draw.choice([".", ".", "!!", ""])))
         elif part < 0.82:
             w.text(w.draw.choice(["h2", "h3"]), w.words(1, 6))
         elif part < 0.9:

@@ -83,19 +83,22 @@ class LanguageModel:
 
 def fit_language_model(texts: list[str], languages: list[str]) -> LanguageModel:
     """Fit on labelled texts; each also lends a short excerpt, so that short texts are known too."""
+    nothing = LanguageModel([], np.zeros((ORDERS * BUCKETS, 0), np.float32), np.zeros(0))
+    if not texts:
+        return nothing
     rng = np.random.default_rng(7)
     shorts = []
     for text in texts:
         words = text.split()
         at = int(rng.integers(0, max(1, len(words) - 12)))
         shorts.append(" ".join(words[at:at + int(rng.integers(2, 12))]))
-    held = np.concatenate([presence(part[a:b]) for part in (texts, shorts) for a, b in slices(part)] or [presence([""])])
+    held = np.concatenate([presence(part[a:b]) for part in (texts, shorts) for a, b in slices(part)])
     names = np.array([*languages, *languages])
     some = held.any(1)
     held, names = held[some].astype(np.float32), names[some]
     known = sorted(set(names.tolist()))
     if not known:
-        return LanguageModel([], np.zeros((ORDERS * BUCKETS, 0), np.float32), np.zeros(0))
+        return nothing
     held /= np.sqrt(held.sum(1))[:, None]
     marks = held[rng.permutation(len(held))[:LANDMARKS]]
     target = np.where(names[:, None] == np.array(known), 1.0, -1.0)

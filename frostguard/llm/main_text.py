@@ -96,11 +96,11 @@ def fit_block_chain(pages: list[tuple[str, str]], rounds: int = 120) -> BlockCha
             behind[t][~there[t + 1]] = 0
         whole = np.logaddexp.reduce(ahead[-1], 1)
         likely = np.exp(ahead[:, :, 1] + behind[:, :, 1] - whole)
-        slope_w = np.einsum("tnf,tn->f", x, (y - likely) * there) / n - 1e-3 * w
+        slope_w = np.einsum("tnf,tn->f", x, (y - likely) * there) / n - 1e-4 * w
         pair = np.exp(
             ahead[:-1, :, :, None] + steps + (own[1:] + behind[1:])[:, :, None, :] - whole[:, None, None]
         )
-        slope_s = (seen - pair[both].sum(0)) / n - 1e-3 * steps
+        slope_s = (seen - pair[both].sum(0)) / n - 1e-4 * steps
         speed_w += slope_w ** 2
         speed_s += slope_s ** 2
         w += 0.5 * slope_w / np.sqrt(speed_w)
