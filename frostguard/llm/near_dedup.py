@@ -59,6 +59,9 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough, by their whole sets of shingles."""
+    # Sets are large: only those that a pair asks for are sent on.
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = sets.join(named, "node", "left_semi")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -133,7 +136,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Only documents that share a band need their shingles again.
     wanted = shared.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]),
+        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingled, "node long, shingles array<long>"),
         "sets",
     )
     links = stored(_links(first, sets), "first_links")
@@ -155,9 +158,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         # Of all bands that a pair shares, one brings it up.
         & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))
     )
-    second = (
+    second = stored(
         pairs_of(across.select(F.col("node_a").alias("a"), "size_a", F.col("node_b").alias("b"), "size_b"))
-        .join(first, ["a", "b"], "left_anti").join(first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+        .join(first, ["a", "b"], "left_anti").join(first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"),
+        "second_pairs",
     )
     groups = connected_components(links.union(_links(second, sets)), f"{base}/groups")
     classes = nodes.join(groups, "node", "left").select("words", "rows", F.coalesce("component", "node").alias("class_id"))
