@@ -95,14 +95,15 @@ def fit_language_model(texts: list[str], languages: list[str]) -> LanguageModel:
     held = np.concatenate([presence(part[a:b]) for part in (texts, shorts) for a, b in slices(part)])
     names = np.array([*languages, *languages])
     some = held.any(1)
-    held, names = held[some].astype(np.float32), names[some]
+    held, names = held[some], names[some]
     known = sorted(set(names.tolist()))
     if not known:
         return nothing
-    held /= np.sqrt(held.sum(1))[:, None]
-    marks = held[rng.permutation(len(held))[:LANDMARKS]]
+    scaled = lambda rows: rows / np.sqrt(rows.sum(1, dtype=np.float32))[:, None]
+    marks = scaled(held[rng.permutation(len(held))[:LANDMARKS]])
     target = np.where(names[:, None] == np.array(known), 1.0, -1.0)
-    likeness = (held @ marks.T).astype(np.float64)
+    # A few texts at a time, as their n-grams take much more room as numbers.
+    likeness = np.concatenate([scaled(held[i:i + 256]) @ marks.T for i in range(0, len(held), 256)]).astype(np.float64)
     among = (marks @ marks.T).astype(np.float64)
     centre, offset = likeness.mean(0), target.mean(0)
     part = likeness - centre

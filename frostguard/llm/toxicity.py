@@ -100,12 +100,13 @@ class Evidence:
         return np.array(out, np.float32).reshape(-1, INPUTS)
 
 
-def _document_counts(docs: list[set[str]]) -> list[Counter]:
+def _document_counts(docs: list[set[str]], among: list[Counter] | None = None) -> list[Counter]:
+    """The number of documents that hold each word and n-gram, if asked only of those ``among`` has."""
     counts = [Counter() for _ in range(INPUTS)]
     for distinct in docs:
-        counts[0].update(distinct)
-        for n, count in zip(GRAMS, counts[1:], strict=True):
-            count.update({g for w in distinct for g in _grams(w, n)})
+        held = [distinct, *({g for w in distinct for g in _grams(w, n)} for n in GRAMS)]
+        for i, count in enumerate(counts):
+            count.update(held[i] if among is None else held[i] & among[i].keys())
     return counts
 
 
@@ -245,14 +246,16 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], share: float | None =
     words, numbers, lengths = _words(texts)
     docs = [{words[i] for i in part.tolist()} for part in np.split(numbers, np.cumsum(lengths)[:-1])] if texts else []
     fold = np.random.default_rng(5).permutation(len(docs)) % FOLDS
-    parts = {
-        (f, k): _document_counts([d for d, i, t in zip(docs, fold, toxic, strict=True) if i == f and t == k])
-        for f in range(FOLDS) for k in (1, 0)
-    }
-    hits, misses = _document_counts([]), _document_counts([])
-    for (_, k), counts in parts.items():
-        for total, count in zip(hits if k else misses, counts, strict=True):
-            total.update(count)
+    sort = lambda f, k: [d for d, i, t in zip(docs, fold, toxic, strict=True) if i == f and t == k]
+    parts, totals = {}, {}
+    for k in (1, 0):
+        # Clean documents matter only for what toxic ones hold.
+        parts |= {(f, k): _document_counts(sort(f, k), totals.get(1)) for f in range(FOLDS)}
+        totals[k] = _document_counts([])
+        for f in range(FOLDS):
+            for total, count in zip(totals[k], parts[f, k], strict=True):
+                total.update(count)
+    hits, misses = totals[1], totals[0]
     evidence, network = Evidence.learn(hits, misses, int(y.sum()), int(len(y) - y.sum())), GatedNetwork()
     if not 0 < y.sum() < len(y):
         # One class only, or nothing: the share of toxic rows is all there is to say.
