@@ -26,6 +26,8 @@ from frostguard.llm.text_batches import slices
 from frostguard.workspace import job_dir
 
 SIMILARITY = 0.8
+#: Most bits of the map that tells which texts to send on (64 MB), and bits for each of them.
+MAP_BITS, BITS_EACH = 1 << 29, 16
 
 
 def _ragged(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
@@ -57,6 +59,26 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _ragged(owner, element, b - a)], ["node", "shingles"])
 
 
+def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``wanted``, without shuffling most of the others.
+
+    A map of hashed ids, of bounded size, is sent to every task and rules
+    rows out before the join.  A full map lets more rows through to the join,
+    which decides alone.
+    """
+    bits = min(MAP_BITS, 1 << max(15, (BITS_EACH * wanted.count()).bit_length()))
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    marked = wanted.groupBy(F.bitmap_bucket_number(spot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("map")
+    )
+    at = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("map", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = texts.join(F.broadcast(marked), F.bitmap_bucket_number(spot) == F.col("part")).where(
+        F.getbit(byte, (at % 8).cast("int")) == 1
+    )
+    return likely.select(texts.columns).join(wanted, "doc_id", "left_semi")
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough, by their whole sets of shingles."""
     # Sets are large: only those that a pair asks for are sent on.
@@ -134,11 +156,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("hub.node").alias("b"), F.col("hub.size").alias("size_b")
     )), "first_pairs")
     # Only documents that share a band need their shingles again.
-    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingled, "node long, shingles array<long>"),
-        "sets",
-    )
+    wanted = stored(shared.select(F.col("node").alias("doc_id")).distinct(), "wanted")
+    sets = stored(_among(texts, wanted).mapInArrow(_shingled, "node long, shingles array<long>"), "sets")
     links = stored(_links(first, sets), "first_links")
     grouped = connected_components(links, f"{base}/first_groups")
     # Bands that hold several groups: compare their members across groups, but for the pairs already checked.
