@@ -82,7 +82,8 @@ def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough, by their whole sets of shingles."""
     # Sets are large: only those that a pair asks for are sent on.
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    first, second = (pairs.select(F.col(end).alias("node")).distinct() for end in ("a", "b"))
+    named = first.union(second)
     sets = sets.join(named, "node", "left_semi")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
