@@ -15,11 +15,13 @@ def stratified(rows: DataFrame, label: str, sizes: dict[object, int], counts: di
     """About ``sizes[v]`` rows of each label value, chosen by a hash of doc_id.
 
     ``counts`` has the number of rows of each value.  The share of hashes that
-    passes shrinks as the table grows, so the sample stays bounded.
+    passes shrinks as the table grows, so the sample stays bounded.  Hashes are
+    read as fractions of 53 bits, all that a double holds, so that even a tiny
+    share of a very large table is kept to.
     """
     chosen = F.lit(False)
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000))
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("sample")), 11) / F.lit(2.0**53)
     for value, size in sizes.items():
-        share = int(1_000_000 * min(1.0, size / max(1, counts.get(value, 0))))
+        share = size / max(1, counts.get(value, 0))
         chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < share))
     return rows.where(chosen)

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from frostguard.llm.labelled_pages import labelled_page
+from frostguard.llm.labelled_sample import stratified
 from frostguard.llm.language_id import fit_language_model, predict_language, train_language_model
 from frostguard.llm.main_text import default_chain, extract_main_text
 from frostguard.llm.topk_search import top_products, whole_vectors
@@ -59,6 +60,16 @@ def test_languages_of_made_up_speech():
     assert found[-2:] == ["und", "und"] and not scores[-2:].any() and scores.min() >= 0 and scores.max() <= 1
 
 
+def test_sample_keeps_its_size_for_labels_with_very_many_rows(spark):
+    counts = {"common": 30_000_000, "rare": 20}
+    rows = spark.range(sum(counts.values())).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < counts["rare"], "rare").otherwise("common").alias("lang")
+    )
+    drawn = stratified(rows, "lang", dict.fromkeys(counts, 24), counts).groupBy("lang").count().collect()
+    found = {r["lang"]: r["count"] for r in drawn}
+    assert found["rare"] == 20 and 8 <= found.get("common", 0) <= 48
+
+
 def test_models_take_odd_and_empty_tables(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(4, 1), (4, None), (6, 0), (None, 1)], "doc_id long, toxic int")
     for docs in (odd_docs, no_docs):
