@@ -4,14 +4,13 @@ A file's first line is its header; data lines map to columns by header
 name, so files with different layouts land in one table.  All parsing is
 built-in expressions: fields are cut with one regular expression, quoted
 fields are unquoted with higher-order array functions, and each file's
-header reaches its lines through a window over the file, which is one
-shuffle by file name.  A file holds a bounded number of lines, so no window
-partition grows with the data.
+header is joined to its lines by file and block of lines, so the lines of a
+long file are parsed by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +27,8 @@ NUMBER_COLUMNS = ("fridge_temperature",)
 FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 # A well-formed quoted field: quotes around text whose inner quotes are doubled.
 QUOTED_FIELD = r'\A"(?:[^"]|"")*+"\z'
+# Lines of a file that are sure to be parsed by the same task.
+BLOCK_LINES = 100
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
@@ -104,6 +105,20 @@ def _parsed(raw: Column, name: str) -> Column:
     return raw
 
 
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Every line with its file's ``header``, which is NULL if the file has no line 1.
+
+    A header is repeated once for each block of its file's lines.
+    """
+    block = lambda line_no: F.floor(line_no / BLOCK_LINES)
+    headers = lines.groupBy("file_name").agg(
+        F.first(F.when(F.col("line_no") == 1, F.col("text")), ignorenulls=True).alias("header"),
+        F.max("line_no").alias("last"),
+    )
+    blocks = headers.select("file_name", "header", F.explode(F.sequence(F.lit(0), block(F.col("last")))).alias("block"))
+    return lines.withColumn("block", block(F.col("line_no"))).join(blocks, ["file_name", "block"], "left").drop("block")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its file's header, its fields and what happens to it.
 
@@ -112,10 +127,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     field text ``raw_<col>`` and parsed values ``<col>``.
     """
     text = strip_line(F.col("line"), F.col("line_no"))
-    per_file = Window.partitionBy("file_name")
-    df = lines.withColumn("text", text).withColumn(
-        "header", F.first(F.when(F.col("line_no") == 1, F.col("text")), ignorenulls=True).over(per_file)
-    )
+    df = with_headers(lines.withColumn("text", text))
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(

@@ -82,6 +82,21 @@ def test_lenient_rows_and_summary(spark):
         assert s["lines"] == 1 + s["accepted"] + s["quarantined"] + s["skipped"]
 
 
+def test_lines_of_a_long_file_are_spread_over_tasks(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # A made-up file of one header and 7,999 readings.
+    line = F.when(F.col("id") == 1, "reading_id,label").otherwise(F.concat("id", F.lit(",0")))
+    lines = own.range(1, 8001).select(
+        F.col("id").alias("line_id"), F.lit("long.csv").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+        line.alias("line"), F.lit(LANDED).alias("landed_at"),
+    )
+    parsed = L.typed_readings(L.accepted_and_quarantined(lines)).where("reading_id = line_no")
+    tasks = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 7999 and max(tasks) < 4000
+
+
 def test_lines_from_files(spark, scratch):
     with open(f"{scratch}/f1.csv", "w", newline="") as fh:
         fh.write("reading_id,date\r\n1,05/21/2025\r\n")
