@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostguard.llm.centroid_clusters import cluster_vectors
 from frostguard.llm.exact_dedup import exact_duplicates
 from frostguard.llm.language_id import predict_language, train_language_model
+from frostguard.llm.license_notices import license_notices
 from frostguard.llm.main_text import extract_main_text
 from frostguard.llm.near_dedup import near_duplicates
 from frostguard.llm.packing import pack_documents
 from frostguard.llm.piece_codec import encode_pieces
 from frostguard.llm.sharding import assign_shards
+from frostguard.llm.source_divergence import source_divergence
 from frostguard.llm.token_counts import token_count
 from frostguard.llm.topk_search import top_products, whole_vectors
 from frostguard.llm.toxicity import score_toxicity, train_toxicity_model
@@ -96,3 +99,30 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document, and the one of each group that stays."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or carries a notice of."""
+    found = license_notices(_table(spark, tables_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    best = F.coalesce(F.array_max("blocks.share"), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.at").cast("long").alias("first_word"),
+        F.array_max("places.at").cast("long").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "blocks.label")).alias("labels"),
+        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(best).alias("score"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of 40 clusters, in whole 256ths."""
+    return cluster_vectors(whole_vectors(_table(spark, tables_dir, "embeddings"), F.col("embedding"), 256))
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source lies from the others of its language, and by which terms."""
+    return source_divergence(spark, _table(spark, tables_dir, "documents"))
