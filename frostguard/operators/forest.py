@@ -13,6 +13,10 @@ from frostguard.config import FOREST, ForestSettings
 from frostguard.operators.prefix import bucket_bounds_expr, running_totals
 
 
+#: Training rows in one task when their layout must be repeatable.
+ROWS_A_TASK = 2_000_000
+
+
 def with_class_metadata(df: DataFrame, label_col: str = "label", num_classes: int = 2) -> DataFrame:
     """Declare the label as a nominal double with ``num_classes`` values.
 
@@ -35,15 +39,32 @@ def forest_classifier(settings: ForestSettings = FOREST, features_col: str = "fe
     )
 
 
+def repeatable(train: DataFrame, count: int, *key: str) -> DataFrame:
+    """Training rows dealt to tasks and ordered by their own values alone.
+
+    The forest draws its samples by task and row, so the same ``count`` rows
+    give the same forest whatever else their table holds and however it is
+    stored.  Rows equal in ``key`` must be equal in features and label.
+    """
+    return train.repartition(max(1, -(-count // ROWS_A_TASK)), *key).sortWithinPartitions(*key)
+
+
 def train_forest(
     train: DataFrame,
     settings: ForestSettings = FOREST,
     features_col: str = "features",
     label_col: str = "label",
 ) -> RandomForestClassificationModel:
-    """Fit the forest on ``features`` against the class number in ``label``."""
-    data = with_class_metadata(train.select(features_col, label_col), label_col)
-    return forest_classifier(settings, features_col, label_col).fit(data)
+    """Fit the forest on ``features`` against the class number in ``label``.
+
+    Fitting passes over the rows several times; the two columns are kept
+    meanwhile, so the rows are cleaned and encoded once.
+    """
+    data = with_class_metadata(train.select(features_col, label_col), label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return forest_classifier(settings, features_col, label_col).fit(data)
+    finally:
+        data.unpersist()
 
 
 def tree_depth(model: RandomForestClassificationModel) -> int:

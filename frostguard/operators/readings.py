@@ -42,6 +42,12 @@ def latest_versions(df: DataFrame, key: str = "reading_id", version: str = "inge
     ).select(key, *[F.col(f"row.{c}").alias(c) for c in others], "versions")
 
 
+def first_arrivals(df: DataFrame, key: str = "reading_id", arrived: str = "received_at") -> DataFrame:
+    """The row of each key that arrived first; re-sends collapse in the task that reads them."""
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.min_by(F.struct(*others), arrived).alias("row")).select(key, "row.*")
+
+
 def _padded(c: str) -> Column:
     x = F.col(c)
     return F.coalesce(x.startswith(" ") | x.endswith(" "), F.lit(False))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from frostguard.operators.readings import first_arrivals
 from frostguard.plans.cleaning import prepare_rows
 from frostguard.plans.prepare import PreparedPaths, read_prepared, read_split, run_prepare
 from frostguard.plans.scoring import load_model, run_batch_score, run_score_incoming, score, score_drift, score_raw
@@ -78,10 +79,7 @@ def daily_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = run_prepare(spark, fridge_readings(spark, tables_dir), f"{root}/prepared")
     trained, _ = run_training(spark, paths, f"{root}/model")
     stages, model = PipelineModel.load(paths.feature_stages), load_model(trained.model_path)
-    incoming = incoming_readings(spark, tables_dir)
-    others = [c for c in incoming.columns if c != "reading_id"]
-    first = incoming.groupBy("reading_id").agg(F.min_by(F.struct(*others), "received_at").alias("row"))
-    arrivals = score_raw(stages, model, first.select("reading_id", "row.*"))
+    arrivals = score_raw(stages, model, first_arrivals(incoming_readings(spark, tables_dir)))
     return score_drift(arrivals, score(stages, model, read_split(spark, paths, "train")))
 
 

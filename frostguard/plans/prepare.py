@@ -113,9 +113,14 @@ def run_prepare(
     return paths
 
 
-def prepare_from_csv(spark: SparkSession, csv_path: str, out_dir: str, split: SplitSettings = SPLIT) -> PreparedPaths:
-    """Prepare raw readings CSV (header row, any column order, optional reading_id)."""
-    readings = read_readings_csv(spark, csv_path, FRIDGE_READINGS)
+def prepare_from_csv(
+    spark: SparkSession, csv_path: str, out_dir: str, split: SplitSettings = SPLIT, multi_line: bool = True
+) -> PreparedPaths:
+    """Prepare raw readings CSV (header row, any column order, optional reading_id).
+
+    Turn ``multi_line`` off for exports without line breaks inside fields: long files are then read in parallel.
+    """
+    readings = read_readings_csv(spark, csv_path, FRIDGE_READINGS, multi_line=multi_line)
     keyed = "reading_id" in spark.read.options(header=True).csv(csv_path).columns
     return run_prepare(spark, readings, out_dir, split, keyed)
 

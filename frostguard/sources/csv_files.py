@@ -31,7 +31,7 @@ _COMMON = {
 }
 
 WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""', "lineSep": "\n"}
-READ_OPTIONS = {**_COMMON, "nullValue": NULL_MARK, "emptyValue": "", "multiLine": True, "mode": "FAILFAST"}
+READ_OPTIONS = {**_COMMON, "nullValue": NULL_MARK, "emptyValue": "", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -43,8 +43,13 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` with the given schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """Read CSV written by ``write_csv`` with the given schema.
+
+    Only text can hold line breaks; files without text columns are cut at
+    any line and read by as many tasks as their size asks for.
+    """
+    has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine=has_text).csv(path)
 
 
 def write_keyed_predictions(
@@ -60,7 +65,9 @@ def write_keyed_predictions(
     write_csv(scored.select(*key_cols, *value_cols), path)
 
 
-def read_readings_csv(spark: SparkSession, path: str, target: T.StructType, infer: bool = False) -> DataFrame:
+def read_readings_csv(
+    spark: SparkSession, path: str, target: T.StructType, infer: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Read raw readings CSV (a file or a folder of parts) with a header, by column name.
 
     Without ``infer`` every field is read as text and only the columns of
@@ -68,12 +75,14 @@ def read_readings_csv(spark: SparkSession, path: str, target: T.StructType, infe
     fit becomes NULL); columns missing from the file are NULL.  Text is not
     trimmed, and date and time stay text, so nothing is guessed.  With
     ``infer`` Spark infers the types in an extra pass, as plain CSV readers do.
+    Without ``multi_line`` no field may hold a line break, and a large file is
+    read by several tasks.
     """
     reader = spark.read.options(
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        multiLine=True,
+        multiLine=multi_line,
         escape='"',
         inferSchema=infer,
     )

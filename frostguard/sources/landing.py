@@ -29,8 +29,8 @@ FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 QUOTED_FIELD = r'\A"(?:[^"]|"")*+"\z'
 # Lines of a file that are sure to be parsed by the same task.
 BLOCK_LINES = 100
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 READINGS_COLUMNS = (
     "line_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from frostguard.sources.schemas import TABLES
 
@@ -30,3 +31,17 @@ def reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "training_runs")
+
+
+def _missing_path(err: Exception) -> bool:
+    return getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND"
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows under ``path``, none if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if _missing_path(err):
+            return spark.createDataFrame([], schema)
+        raise

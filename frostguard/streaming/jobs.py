@@ -16,6 +16,7 @@ from frostguard.sources.tables import fridge_readings
 from frostguard.streaming.dedupe import dedupe_stream
 from frostguard.streaming.ingest import ingest_stream
 from frostguard.streaming.scoring import score_stream
+from frostguard.streaming.silence import silence_stream
 from frostguard.streaming.upsert import upsert_stream
 from frostguard.workspace import job_dir
 
@@ -49,6 +50,12 @@ def stream_dedupe_incoming(spark: SparkSession, tables_dir: str, out_dir: str |
     return dedupe_stream(spark, table_source(tables_dir, "incoming_readings"), root)
 
 
+def silent_devices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fridges that sent nothing for over a day while others did, and when they came back."""
+    root = out_dir or job_dir(spark, "silent_devices")
+    return silence_stream(spark, table_source(tables_dir, "incoming_readings"), root)
+
+
 def stream_upsert_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = out_dir or job_dir(spark, "stream_upsert_readings")
     return upsert_stream(spark, table_source(tables_dir, "fridge_readings"), root)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from frostguard.sources.tables import read_or_empty
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
@@ -23,42 +25,29 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def _missing_path(err: Exception) -> bool:
-    return getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND"
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written by every batch under ``root`` (empty when nothing was written)."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except Exception as err:
-        if _missing_path(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.select(*schema.fieldNames())
+    return read_or_empty(spark, root, _with_batch(schema)).select(*schema.fieldNames())
+
+
+def read_between(spark: SparkSession, root: str, schema: T.StructType, after: int, up_to: int) -> DataFrame:
+    """Rows written by the batches after one and up to another; a replayed batch never sees later rows."""
+    rows = read_or_empty(spark, root, _with_batch(schema))
+    return rows.where((F.col("batch_id") > after) & (F.col("batch_id") <= up_to)).select(*schema.fieldNames())
 
 
 def read_earlier_batches(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id``; a replayed batch never sees its own rows."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except Exception as err:
-        if _missing_path(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
+    return read_between(spark, root, schema, -1, batch_id - 1)
 
 
 def read_batch(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Rows written by one batch (none if it wrote nothing)."""
-    try:
-        return spark.read.schema(schema).parquet(batch_folder(root, batch_id))
-    except Exception as err:
-        if _missing_path(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_or_empty(spark, batch_folder(root, batch_id), schema)
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -1,65 +1,26 @@
-"""Merge arriving readings and corrections into a table keyed by reading id.
-
-The table is dealt into parts by a hash of the reading id.  Each batch takes
-its newest row per reading, reads the parts those fall into as earlier
-batches left them, and writes the merged parts into a folder of its own;
-a small log says which batch holds the present state of each part.  No part
-is overwritten while it is read, parts that a batch doesn't touch stay as
-they are, and a replayed batch starts from the same state and writes the
-same rows again.
-"""
+"""Merge arriving readings and corrections into a table keyed by reading id; the newest version wins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from frostguard.operators.readings import latest_versions
 from frostguard.sources.schemas import FRIDGE_READINGS
-from frostguard.streaming.sinks import batch_folder, read_earlier_batches, run_available, write_batch
-
-#: Parts of the table.  A job keeps the number it started with.
-PARTS = 64
-PART_LOG = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("written_by", T.LongType())])
-
-
-def part_of(reading_id: str = "reading_id") -> F.Column:
-    return F.pmod(F.xxhash64(reading_id), F.lit(PARTS)).cast("int")
+from frostguard.streaming.merged_table import change_table, read_table
+from frostguard.streaming.sinks import run_available
 
 
-def present_parts(spark: SparkSession, out_dir: str, before: int) -> dict[int, int]:
-    """The batch that holds each part's present state, as batches up to ``before`` left it."""
-    log = read_earlier_batches(spark, f"{out_dir}/part_log", PART_LOG, before)
-    return {r["part"]: r["written_by"] for r in log.groupBy("part").agg(F.max("written_by").alias("written_by")).collect()}
-
-
-def read_parts(spark: SparkSession, out_dir: str, parts: dict[int, int]) -> DataFrame:
-    """The rows of some parts, each read from the batch that wrote it last."""
-    if not parts:
-        return spark.createDataFrame([], FRIDGE_READINGS)
-    paths = [f"{batch_folder(f'{out_dir}/table', batch)}/part={part}" for part, batch in sorted(parts.items())]
-    return spark.read.schema(FRIDGE_READINGS).parquet(*paths)
+def newest(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows).drop("versions")
 
 
 def keyed_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The keyed readings table as the last batch left it."""
-    return read_parts(spark, out_dir, present_parts(spark, out_dir, 2**62))
+    return read_table(spark, f"{out_dir}/table", FRIDGE_READINGS, newest)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Merge a batch's rows into the parts they belong to; the newest version of a reading wins."""
-    spark = batch.sparkSession
-    arriving = latest_versions(batch).drop("versions").persist()
-    touched = {r["part"] for r in arriving.select(part_of().alias("part")).distinct().collect()}
-    present = {p: b for p, b in present_parts(spark, out_dir, batch_id).items() if p in touched}
-    merged = latest_versions(read_parts(spark, out_dir, present).unionByName(arriving)).drop("versions")
-    merged.withColumn("part", part_of()).write.mode("overwrite").partitionBy("part").parquet(
-        batch_folder(f"{out_dir}/table", batch_id)
-    )
-    # The log comes last: until it is written, readers see the state before this batch.
-    write_batch(spark.createDataFrame([(p, batch_id) for p in sorted(touched)], PART_LOG), f"{out_dir}/part_log", batch_id)
-    arriving.unpersist()
+    change_table(batch, batch_id, f"{out_dir}/table", newest)
 
 
 def upsert_stream(

@@ -109,3 +109,12 @@ def test_long_and_odd_quoted_fields(spark):
     rows = [(f'"{long}",b',), ('"' + '""' * 5000 + '",b',), ('"' + "y" * 50_000,), ('"a\rb",c',)]
     got = [r[0] for r in spark.createDataFrame(rows, "line string").select(L.split_fields(F.col("line"))).collect()]
     assert got == [[long, "b"], ['"' * 5000, "b"], ['"' + "y" * 50_000], ["a\rb", "c"]]
+
+
+def test_a_number_with_a_carriage_return_is_quarantined(spark):
+    # Made-up lines with a stray carriage return inside a field.
+    header = "reading_id,date,time,fridge_temperature,temp_condition,type,label"
+    lines = [header, "5\r,05/21/2025,15:46:35,1.5,low,normal,0", "6,05/21/2025,15:46:35,1.5\r,low,normal,0", "7,05/21/2025,15:46:35,1.5,low,normal,0\r"]
+    data = L.accepted_and_quarantined(lines_df(spark, {"c.csv": lines}))
+    assert [r["reading_id"] for r in L.typed_readings(data).collect()] == [7]
+    assert L.quarantined_lines(data).count() == 2

@@ -74,3 +74,15 @@ def test_csv_roundtrip_any_text(spark, values):
     assert sorted(map(tuple, read_csv(spark, path, schema).collect()), key=repr) == sorted(
         map(tuple, df.collect()), key=repr
     )
+
+
+def test_a_long_file_of_numbers_is_read_by_several_tasks(spark, scratch):
+    path = f"{scratch}/numbers"
+    write_csv(spark.range(50_000).selectExpr("id", "id / 7.0 AS x").coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        back = read_csv(spark, path, T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType())]))
+        assert back.rdd.getNumPartitions() > 3 and back.agg({"id": "sum"}).first()[0] == 50_000 * 49_999 // 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -149,3 +149,43 @@ def test_streams_read_tables_stored_as_folders(spark, scratch, tiny):
         key = "line_id" if "line_id" in single.columns else "reading_id"
         assert single.count() == folder.count() > 0
         assert single.select(key).exceptAll(folder.select(key)).count() == 0
+
+
+def test_a_small_upsert_batch_writes_little(spark, scratch):
+    from frostguard.streaming.merged_table import COMPACT_BATCHES
+    from frostguard.streaming.upsert import keyed_table, merge_batch
+
+    def written():
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(scratch) for f in files)
+
+    merge_batch(spark.createDataFrame([fridge(i, 1, i / 7) for i in range(20_000)], FRIDGE_READINGS), 0, scratch)
+    whole = written()
+    sizes = []
+    for number in range(1, COMPACT_BATCHES + 3):
+        before = written()
+        merge_batch(spark.createDataFrame([fridge(number, 2, -1.0)], FRIDGE_READINGS), number, scratch)
+        sizes.append(written() - before)
+        table = keyed_table(spark, scratch)
+        assert table.count() == 20_000 and table.where("fridge_temperature = -1.0").count() == number
+    # One of the batches writes the whole table anew, the others only their own row.
+    assert sorted(sizes)[-2] < whole / 10 and whole / 2 < max(sizes) < 2 * whole
+
+
+def test_silences_are_corrected_by_late_readings(spark, scratch):
+    from frostguard.streaming.silence import silence_stream
+
+    def reading(device, day, hour, arrived=None):
+        text = dt.datetime(2025, 6, day, hour)
+        return (0, device, text.strftime("%m/%d/%Y"), text.strftime("%H:%M:%S"), 1.0, "low", "normal", arrived or text)
+
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    at = lambda day, hour: dt.datetime(2025, 6, day, hour)
+    # Device 3 has a clock that runs ahead, so its time doesn't count as the newest.
+    first = [reading(1, 1, 0), reading(1, 2, 0), reading(1, 5, 1), reading(2, 1, 3), reading(3, 20, 0, at(5, 0))]
+    broken = [(0, None, "06/01/2025", "00:00:00", 1.0, "low", "normal", T0), (0, 4, "06/31/2025", "00:00:00", 1.0, "low", "normal", T0)]
+    land(spark, src, "f1", first + broken, INCOMING_READINGS)
+    silent = lambda: sorted(map(tuple, silence_stream(spark, src, out, 1).collect()))
+    assert silent() == [(1, at(2, 0), at(5, 1)), (2, at(1, 3), None)]
+    land(spark, src, "f2", [reading(1, 3, 12, at(9, 0)), reading(1, 1, 0)], INCOMING_READINGS)
+    land(spark, src, "f3", [reading(2, 6, 0), reading(2, 2, 3, at(9, 0))], INCOMING_READINGS)
+    assert silent() == [(1, at(2, 0), at(3, 12)), (1, at(3, 12), at(5, 1)), (2, at(2, 3), at(6, 0))]
