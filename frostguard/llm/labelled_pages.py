@@ -11,6 +11,10 @@ import random
 _SOUNDS = ["ba", "den", "ti", "ro", "mal", "ser", "o", "lin", "qua", "ves", "tor", "ne", "ü", "é", "cion"]
 
 
+#: Class names that tell what a page has or lacks.
+_STATES = ["has-sidebar", "no-comments", "ad-free", "with-banner", "menu-open", "header-fixed", "sidebar-right", "page wide", "comments_closed"]
+
+
 class _Writer:
     def __init__(self, seed: int):
         self.draw = random.Random(seed)
@@ -44,11 +48,11 @@ def _noise(w: _Writer) -> None:
     if kind == "form":
         w.other("form", f"<label>{w.words(1, 4)}</label><input><p>{w.words(2, 12, '.')}</p>")
     elif kind == "side":
-        w.other(w.draw.choice(["aside", "div"]), f"<h3>{w.words(1, 4)}</h3>", prose, hint=w.draw.choice(["sidebar", "related", "widget"]))
+        w.other(w.draw.choice(["aside", "div"]), f"<h3>{w.words(1, 4)}</h3>", prose, hint=w.draw.choice(["sidebar", "related", "widget", "widget-area", "side-column"]))
     elif kind == "share":
-        w.other("div", f"<ul>{w.links()}</ul>", hint="share social")
+        w.other("div", f"<ul>{w.links()}</ul>", hint=w.draw.choice(["share social", "share-buttons"]))
     elif kind == "ad":
-        w.other("div", prose, hint=w.draw.choice(["ad", "advert", "ads banner", "sponsored", "promo"]))
+        w.other("div", prose, hint=w.draw.choice(["ad", "advert", "ads banner", "sponsored", "promo", "ad-slot", "top-banner"]))
     elif kind == "notice":
         w.other("div", prose, hint=w.draw.choice(["cookie-notice", "alert", "newsletter", "consent popup"]))
 
@@ -57,13 +61,18 @@ def labelled_page(seed: int) -> tuple[str, str]:
     """A page and the text of its article."""
     w = _Writer(seed)
     w.html.append(f"<!DOCTYPE html><html><head><title>{w.words(3, 8)}</title><style>p{{}}</style></head><body>")
+    # Some pages stand in one element, even a form, with a class for their layout.
+    wrap = w.draw.choice(["div", "div", "section", "form"]) if w.maybe(0.4) else ""
+    if wrap:
+        w.html.append(f"<{wrap} class='{w.draw.choice(_STATES)}'>")
     if w.maybe():
         w.other("header", f"<h1>{w.words(1, 3)}</h1>" if w.maybe(0.3) else "", w.words(2, 12), hint=w.draw.choice(["", "site-header"]))
     if w.maybe(0.8):
-        w.other(*w.draw.choice([("nav", f"<ul>{w.links()}</ul>"), ("div", f"<ul>{w.links()}</ul>")]), hint=w.draw.choice(["", "menu"]))
+        w.other(*w.draw.choice([("nav", f"<ul>{w.links()}</ul>"), ("div", f"<ul>{w.links()}</ul>")]), hint=w.draw.choice(["", "menu", "nav-menu"]))
     for _ in range(w.draw.randint(0, 2)):
         _noise(w)
-    tag, hint = w.draw.choice([("article", ""), ("article", "post"), ("main", ""), ("div", "content"), ("div", "entry story"), ("div", "")])
+    tag, hint = w.draw.choice([("article", ""), ("article", "post"), ("main", ""), ("div", "content"), ("div", "entry story"), ("div", "entry-content"), ("div", "")])
+    hint = f"{hint} {w.draw.choice(_STATES)}" if w.maybe(0.3) else hint
     w.html.append(f"<{tag} class='{hint}'>")
     inner_header = tag == "article" and w.maybe(0.3)
     w.html.append("<header>" if inner_header else "")
@@ -96,5 +105,5 @@ def labelled_page(seed: int) -> tuple[str, str]:
     if w.maybe(0.9):
         tag, hint = w.draw.choice([("footer", ""), ("footer", "site-footer"), ("div", "footer")])
         w.other(tag, w.draw.choice(["&copy; ", ""]), w.words(2, 25, "."), hint=hint)
-    w.html.append("</body></html>")
+    w.html.append(f"</{wrap}></body></html>" if wrap else "</body></html>")
     return "".join(w.html), " ".join(w.main)

@@ -34,21 +34,17 @@ class BlockChain:
 
     def decode(self, blocks: list[Block]) -> list[bool]:
         """The likeliest labels of a page's blocks."""
+        if not blocks:
+            return []
         (stay_out, enter), (leave, stay_in) = self.steps
-        out = main = 0.0
-        back = []
-        for block in blocks:
-            own = sum(self.weights.get(f, 0.0) for f in block.features)
-            from_out, from_main = leave <= out + stay_out - main, out + enter > main + stay_in
-            back.append((not from_out, not from_main))
-            out, main = (
-                max(out + stay_out, main + leave),
-                max(out + enter, main + stay_in) + own,
-            )
-        label, labels = main > out, []
+        own = [sum(self.weights.get(f, 0.0) for f in b.features) for b in blocks]
+        out, main, back = 0.0, own[0], []
+        for here in own[1:]:
+            back.append((main + leave > out + stay_out, main + stay_in >= out + enter))
+            out, main = max(out + stay_out, main + leave), max(out + enter, main + stay_in) + here
+        labels = [main > out]
         for came_from_main in reversed(back):
-            labels.append(label)
-            label = came_from_main[label]
+            labels.append(came_from_main[labels[-1]])
         return labels[::-1]
 
     def main_text(self, html: str) -> str:

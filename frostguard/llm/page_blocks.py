@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -33,10 +35,21 @@ HINTS = {
     "top": "header masthead topbar logo branding",
     "content": "content article post entry story body text main page",
 }
+#: A class name with one of these says what the page has or lacks, not what an element is.
+STATES = frozenset("has no not with without free hide hidden show is are enabled disabled open closed fixed left right".split())
 _HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
 _SPLIT = re.compile(r"[^a-z]+")
 
 
+def _hints(value: str) -> Iterator[str]:
+    """Features of a class, id or role: a hint that is a whole name counts for itself, one within a longer name apart."""
+    for name in value.lower().split():
+        words = [w for w in _SPLIT.split(name) if w]
+        kind = "hint" if len(words) == 1 else "part"
+        if STATES.isdisjoint(words):
+            yield from (f"{kind}:{_HINT_OF[w]}" for w in words if w in _HINT_OF)
+
+
 @dataclass
 class Block:
     """One leaf block: its text with single spaces, and the names of its features."""
@@ -51,6 +64,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         # Open elements, each with all features that hold below it.
         self.open: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+        self.count: Counter[str] = Counter()
+        self.forms = 0
         self.hidden = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -62,7 +77,9 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def _close(self, at: int) -> None:
-        self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[at:])
+        for tag, _ in self.open[at:]:
+            self.count[tag] -= 1
+            self.hidden -= tag in HIDDEN
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,20 +100,24 @@ class _Blocks(HTMLParser):
                         break
         above = self.open[-1][1]
         found = {f"in:{tag}"} if tag in PLACES else set()
+        if tag == "form":
+            self.forms += 1
+            found = {f"form:{self.forms}"}
         if tag == "header" and ("in:article" in above or "in:main" in above):
             found = {"in:article-header"}
         if tag != "body":
             for name, value in attrs:
                 if name in ("class", "id", "role") and value:
-                    found |= {f"hint:{_HINT_OF[w]}" for w in _SPLIT.split(value.lower()) if w in _HINT_OF}
+                    found |= set(_hints(value))
         self.open.append((tag, above | found if found - above else above))
+        self.count[tag] += 1
         self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in VOID:
+        if tag in VOID or not self.count[tag]:
             return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
@@ -125,10 +146,22 @@ def _text_features(text: str, linked: int) -> list[str]:
     return found
 
 
+def _place_forms(blocks: list[Block]) -> None:
+    """A form counts as a place, unless it holds half of the page's text or more: then it frames the page."""
+    held: Counter[str] = Counter()
+    for block in blocks:
+        held.update({f: len(block.text) for f in block.features if f.startswith("form:")})
+    whole = sum(len(block.text) for block in blocks)
+    for block in blocks if held else ():
+        inside = any(2 * held[f] < whole for f in block.features if f in held)
+        block.features = [f for f in block.features if f not in held] + ["in:form"] * inside
+
+
 def page_blocks(html: str) -> list[Block]:
     """The leaf blocks of a page in its order; broken markup is read as far as it goes."""
     reader = _Blocks()
     reader.feed(html)
     reader.close()
     reader.flush()
+    _place_forms(reader.blocks)
     return reader.blocks

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 
 LETTER, DIGIT, OTHER, SPACE, WHITE, END = range(6)
 
@@ -36,6 +37,8 @@ def _classes() -> np.ndarray:
     return table
 
 
+#: Signs from which a word is hashed on its own.
+LONG = 64
 #: Characters worked on at once, so that the arrays stay in the processor's cache.
 SLICE = 1 << 17
 
@@ -101,6 +104,9 @@ def _cut(joined: str, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     up, down = _powers(max(18, int(len(codes)).bit_length()))
     key = np.add.reduceat((codes + np.uint32(1)) * up[:len(codes)], at) * down[at]
     key += sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    # Long words can be built to share the sum above; they are told apart by a hash of their own signs.
+    for i in np.flatnonzero(sizes > LONG).tolist():
+        key[i] = xxhash.xxh3_64_intdigest(codes[at[i]:at[i] + sizes[i]])
     solid = cls[at] != END
     return at[solid], sizes[solid], key[solid]
 

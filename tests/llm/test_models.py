@@ -1,4 +1,6 @@
+import itertools
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -6,7 +8,8 @@ from pyspark.sql import functions as F
 from frostguard.llm.labelled_pages import labelled_page
 from frostguard.llm.labelled_sample import stratified
 from frostguard.llm.language_id import fit_language_model, predict_language, train_language_model
-from frostguard.llm.main_text import default_chain, extract_main_text
+from frostguard.llm.main_text import BlockChain, default_chain, extract_main_text
+from frostguard.llm.page_blocks import Block, page_blocks
 from frostguard.llm.topk_search import top_products, whole_vectors
 from frostguard.llm.toxicity import GatedNetwork, fit_toxicity_model, score_toxicity, train_toxicity_model
 
@@ -98,3 +101,29 @@ def test_search_matches_brute_force_with_ties_and_odd_vectors(spark):
         want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(ranked)]
     assert sorted(map(tuple, top_products(table, F.col("vec_id") % 50 == 0).collect())) == want
     assert top_products(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_layout_names_and_stray_tags_keep_the_article():
+    article = "<h1>A short title</h1><p>" + "Many plain words stand in this first part. " * 4 + "</p><p>And a few in the next one, too.</p>"
+    want = " ".join(b.text for b in page_blocks(article))
+    menu, foot = "<nav><ul><li><a href='/'>Home</a></li></ul></nav>", "<footer>Some rights</footer>"
+    for frame in ("div class='content has-sidebar'", "div class='site-main ad-free'", "article class='post no-comments'", "form"):
+        tag = frame.split()[0]
+        assert default_chain().main_text(f"{menu}<{frame}>{article}</{tag}>{foot}") == want
+    began = time.time()
+    page_blocks("<div>" * 100_000 + "</p>" * 100_000 + "deep")
+    assert time.time() - began < 20
+
+
+def test_best_labelling_matches_trying_all():
+    draw = random.Random(8)
+    for _ in range(50):
+        chain = BlockChain({f: draw.gauss(0, 2) for f in "abcd"}, [[draw.gauss(0, 2) for _ in range(2)] for _ in range(2)])
+        blocks = [Block("x", draw.sample("abcd", draw.randrange(4))) for _ in range(draw.randrange(1, 8))]
+
+        def value(labels):
+            own = sum(chain.weights[f] for b, label in zip(blocks, labels) if label for f in b.features)
+            return own + sum(chain.steps[a][b] for a, b in itertools.pairwise(labels))
+
+        best = max(value(labels) for labels in itertools.product((False, True), repeat=len(blocks)))
+        assert abs(value(chain.decode(blocks)) - best) < 1e-9

@@ -62,3 +62,27 @@ def test_pieces_equal_sentencepiece_and_come_back(odd_docs, no_docs, piece_model
     rows = encode_pieces(odd_docs, piece_model).collect()
     assert len(rows) == odd_docs.count() and all(r["round_trip"] for r in rows)
     assert encode_pieces(no_docs, piece_model).count() == 0
+
+
+def swapped_halves(signs):
+    """Two different made-up words of 1,024 signs whose sums of weighted signs agree for every base modulo 2^64."""
+    word = [0]
+    while len(word) < 1024:
+        word += [1 - i for i in word]
+    return "".join(signs[i] for i in word), "".join(signs[1 - i] for i in word)
+
+
+def test_long_words_are_told_apart(spark, byte_bpe):
+    from frostguard.llm.near_dedup import near_duplicates
+
+    library, machine = Tokenizer.from_str(byte_bpe), transducer(byte_bpe)
+    texts = [*swapped_halves("ab"), *swapped_halves("aé")]
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert count_tokens(machine, texts, 1 << 16).tolist() == list(map(len, want))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    ids = defaultdict(dict)
+    for p in pack_documents(docs, byte_bpe, 1024).collect():
+        ids[p["doc_id"]][p["start"]] = np.frombuffer(p["ids"], "<u4").tolist()
+    assert [[i for s in sorted(ids[d]) for i in ids[d][s]] for d in range(4)] == [[*w, 0] for w in want]
+    around = spark.createDataFrame([(i, f"one two three four {t}") for i, t in enumerate(texts)], "doc_id long, text string")
+    assert near_duplicates(around).select("class_id").distinct().count() == 4
