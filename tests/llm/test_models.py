@@ -32,6 +32,26 @@ def test_toxicity_finds_one_bad_word_anywhere():
     assert np.mean((scores >= 0.3) == np.array(toxic)) > 0.97
 
 
+def test_toxicity_reads_the_words_around():
+    """A made-up insult is harmless after one certain word, which only the order of words can tell."""
+    draw = random.Random(6)
+
+    def speech_of(toxic):
+        words = draw.choices(PLAIN, k=draw.randint(8, 60))
+        at = draw.randrange(1, len(words) - 1)
+        # Harmless texts hold both words too, and toxic ones hold them the other way round.
+        words[at:at + 2] = ["grumph", "cartoon"] if toxic else ["cartoon", "grumph"]
+        return " ".join(words)
+
+    toxic = [i % 2 for i in range(1200)]
+    model = fit_toxicity_model([speech_of(t) for t in toxic], toxic, epochs=16)
+    texts = [speech_of(t) for t in toxic]
+    right = np.mean((model.scores(texts) >= 0.5) == np.array(toxic))
+    highest = np.array([model.evidence.inputs(t.split()).max() for t in texts])
+    by_word = max(np.mean((highest >= cut) == np.array(toxic)) for cut in np.unique(highest))
+    assert right > 0.9 and right > by_word + 0.2
+
+
 def test_network_gradient_matches_differences():
     net, rng = GatedNetwork(2, 3), np.random.default_rng(1)
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
