@@ -1,16 +1,19 @@
 """Find equal texts by merging sorted runs of digests up a tree.
 
 Every row belongs to a leaf by a hash of its doc_id.  A leaf's run holds one
-entry per digest: the smallest doc_id and the number of rows.  Runs of
-neighbouring leaves are then merged, many at a time, until one run per digest
-is left.  An entry of a merge stands for a whole run below it, so even a text
-that fills a third of the table arrives at no task as more than a few entries
-from each child.  The answers go back down the same way, leaf by leaf.
+entry per digest: the smallest doc_id and the number of rows.  In each round,
+neighbouring leaves hand their runs to one partner, which puts the entries in
+order of digest and doc_id and keeps the first of each digest with the sum of
+all.  Entries are equal only if a second hash and the length agree too.  An
+entry stands for a whole run below it, so even a text that fills a third of
+the table arrives at no task as more than a few entries from each child.  Runs
+are exchanged in ranges of digests, so that the last merges are spread over
+all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostguard.workspace import job_dir
@@ -44,13 +47,16 @@ def merge_runs(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The leaves' runs, and the single run they merge into: keep_id and group_size of every digest."""
     leaves = digests.groupBy(*PROOF, "leaf").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     run, width = leaves.withColumnRenamed("leaf", "node"), LEAVES
+    # Each partner's task sorts what it is handed once; both functions read that order.
+    same = Window.partitionBy("node", *PROOF).orderBy(F.asc_nulls_last("keep_id"))
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     while width > 1:
         width //= FAN_IN
-        run = (
-            run.withColumn("node", F.shiftright("node", FAN_IN.bit_length() - 1))
-            .groupBy(*PROOF, "node")
-            .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        met = run.withColumn("node", F.shiftright("node", FAN_IN.bit_length() - 1))
+        ordered = met.select(
+            "node", *PROOF, "keep_id", F.sum("group_size").over(whole).alias("group_size"), F.row_number().over(same).alias("place")
         )
+        run = ordered.where("place = 1").drop("place")
     return leaves, run.drop("node")
 
 

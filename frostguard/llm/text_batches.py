@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-#: Characters worked on at once in a task.
-SLICE_CHARS = 2_000_000
+#: Characters and texts worked on at once in a task.
+SLICE_CHARS, SLICE_TEXTS = 2_000_000, 2_000
 
 
-def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
-    """Cut a batch into runs of texts of about ``chars`` characters; a longer text is a run of its own."""
+def slices(texts: list[str], chars: int = SLICE_CHARS, most: int = SLICE_TEXTS) -> Iterator[tuple[int, int]]:
+    """Cut a batch into runs of texts of at most ``most`` texts and about ``chars`` characters; a longer text is a run of its own."""
     start = held = 0
     for i, text in enumerate(texts):
-        if held and held + len(text) > chars:
+        if (held and held + len(text) > chars) or i - start == most:
             yield start, i
             start, held = i, 0
         held += len(text)
