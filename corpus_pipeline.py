@@ -18,6 +18,9 @@ from frostguard.llm.queries import SEQUENCE, tokenizer_file
 from frostguard.llm.toxicity import THRESHOLD, toxicity, train_toxicity_model
 from frostguard.workspace import job_dir
 
+#: Least score of a document's likeliest language; below it, a text is too short or too odd to tell.
+SURE_LANGUAGE = 0.5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a model of the labelled ones doesn't find toxic."""
@@ -25,10 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(toxicity(spark, docs["text"], model) < THRESHOLD)
 
 
-def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; those without any letter go."""
+def drop_doubtful_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the documents whose language is clear; those without any letter or without a likely language go."""
     found = language(spark, docs["text"], train_language_model(docs))
-    return docs.where(found["lang_pred"] != UNDETERMINED)
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= SURE_LANGUAGE))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", drop_undetermined),
+    ("language", drop_doubtful_languages),
     ("exact_copies", drop_copies),
     ("near_copies", drop_near_copies),
     ("packing", pack),
