@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 ORDERS, BUCKETS = 4, 1 << 12
 #: Documents to learn from, landmarks among them, and the ridge.
 SAMPLE, LANDMARKS, RIDGE = 2400, 300, 1e-2
+#: Longest text, in characters, that may be in the sample, which bounds its size.
+LONGEST = 40_000
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
@@ -114,7 +116,7 @@ def fit_language_model(texts: list[str], languages: list[str]) -> LanguageModel:
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Fit on at most about ``SAMPLE`` documents that are not held out, as many of each language."""
-    rows = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    rows = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") <= LONGEST))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     sizes = dict.fromkeys(counts, max(1, SAMPLE // max(1, len(counts))))
     sample = stratified(rows, "lang", sizes, counts).select("doc_id", "text", "lang").collect()
@@ -144,7 +146,8 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Nothing but the text is read.  A text that is NULL or has no letter is
     'und' with score 0, and so is every text if there was nothing to learn
-    from.  Other columns are ignored.
+    from.  Repeated rows are judged alike, each on its own.  Other columns are
+    ignored.
     """
     scored = docs.select("doc_id", language(docs.sparkSession, F.col("text"), model).alias("found"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.lang_pred", "found.score")
