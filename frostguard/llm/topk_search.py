@@ -99,6 +99,8 @@ def search_block(
             score = (asked @ exact[part].T)[row, col - lo]
         else:
             score = np.einsum("ij,ij->i", asked[row], exact[col])
+        able = score >= floor[row]
+        row, col, score = row[able], col[able], score[able]
         best = tuple(np.concatenate(x) for x in zip(best, (row, ids[col], score), strict=True))
         rank = np.lexsort((best[1], -best[2], best[0]))
         best = tuple(x[rank] for x in best)
