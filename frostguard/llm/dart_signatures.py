@@ -32,8 +32,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The distinct shingles of each text, as text number and hash, and a digest of its words.
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The distinct shingles of each text, as text number, hash and count, and a digest of its words.
 
     Words are runs of letters or digits in lower case.  A text of fewer than
     five words has one shingle, of all its words; one without words has none.
@@ -57,8 +57,21 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     mixed = np.zeros(len(start), np.uint64)
     for j in range(WORDS):
         mixed += spread[start + j] * _ODD[j]
-    key = np.unique((owner.astype(np.uint64) << np.uint64(SHINGLE_BITS)) | (_mix(mixed) >> np.uint64(64 - SHINGLE_BITS)))
-    return (key >> np.uint64(SHINGLE_BITS)).astype(np.int64), key & np.uint64((1 << SHINGLE_BITS) - 1), digests
+    named = (owner.astype(np.uint64) << np.uint64(SHINGLE_BITS)) | (_mix(mixed) >> np.uint64(64 - SHINGLE_BITS))
+    key, count = np.unique(named, return_counts=True)
+    return (key >> np.uint64(SHINGLE_BITS)).astype(np.int64), key & np.uint64((1 << SHINGLE_BITS) - 1), count, digests
+
+
+def single_elements(owner: np.ndarray, element: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted sets as plain ones: the second, third, ... occurrence of an element is an element of its own.
+
+    The plain sets overlap exactly as the weights do.
+    """
+    turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    single = np.repeat(element, count)
+    again = turn > 0
+    single[again] = _mix(single[again] + turn[again].astype(np.uint64) * _ODD[3])
+    return np.repeat(owner, count), single
 
 
 def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, sets: int, size: int) -> np.ndarray:

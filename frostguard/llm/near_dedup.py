@@ -6,9 +6,13 @@ others, which joins big groups of near copies at the cost of one comparison
 each.  Bands that still
 hold several groups have their members compared across groups, so no pair
 that shares a band goes unchecked, except where counting shingles that no
-other group has already rules the pair out.  Links are pairs whose sets of five-word
-shingles have a Jaccard similarity of at least 0.8; groups are the connected
-components.
+other group has already rules the pair out.  Links are pairs whose five-word
+shingles, weighted by how often a text holds them, have a Jaccard similarity of
+at least 0.8; groups are the connected components.
+
+A band of very many texts is a hot key.  Counts per band are stored before they
+are joined back, since Spark splits a hot key only in joins of plain shuffles,
+and the members of a large band are compared in parts, two parts to a task.
 """
 
 from __future__ import annotations
@@ -21,13 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostguard.llm.components import connected_components
-from frostguard.llm.dart_signatures import BANDS, ROWS, band_keys, dart_signatures, shingles
+from frostguard.llm.dart_signatures import BANDS, ROWS, band_keys, dart_signatures, shingles, single_elements
 from frostguard.llm.text_batches import slices
 from frostguard.workspace import job_dir
 
 SIMILARITY = 0.8
 #: Most bits of the map that tells which texts to send on (64 MB), and bits for each of them.
 MAP_BITS, BITS_EACH = 1 << 29, 16
+#: Members of a band that are compared with each other in one go; larger bands are cut into parts.
+PART = 500
 
 
 def _ragged(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
@@ -40,9 +46,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1).to_pylist()
         for a, b in slices(texts):
-            owner, element, digests = shingles(texts[a:b])
-            keys = band_keys(dart_signatures(owner, element, np.ones(len(owner)), b - a, BANDS * ROWS))
-            sizes = np.bincount(owner, minlength=b - a)
+            owner, element, count, digests = shingles(texts[a:b])
+            keys = band_keys(dart_signatures(owner, element, count.astype(float), b - a, BANDS * ROWS))
+            sizes = np.bincount(owner, count, b - a).astype(np.int64)
             row = np.repeat(np.arange(b - a), np.where(sizes > 0, BANDS, 0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(a, b - a), pa.array(digests, pa.binary()), pa.array(sizes), _ragged(row, keys[sizes > 0].reshape(-1), b - a)],
@@ -51,11 +57,11 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """node and its shingles' hashes."""
+    """node and its shingles' hashes, one for each occurrence."""
     for batch in batches:
         texts = batch.column(1).to_pylist()
         for a, b in slices(texts):
-            owner, element, _ = shingles(texts[a:b])
+            owner, element = single_elements(*shingles(texts[a:b])[:3])
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _ragged(owner, element, b - a)], ["node", "shingles"])
 
 
@@ -101,9 +107,25 @@ def _overlap(size: Column, other: Column) -> Column:
 
 
 def _several_groups(members: DataFrame) -> DataFrame:
-    """The members (key, group) of bands that hold more than one group."""
-    split = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    return members.join(split.select("key"), "key")
+    """The bands whose members (key, group) belong to more than one group, and how many members they have."""
+    groups = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"))
+    return groups.where("low != high").select("key", "members")
+
+
+def _met_in_parts(members: DataFrame) -> DataFrame:
+    """Every two members of each band (key, node, members, ...) in one row, their columns ending in _a and _b.
+
+    A band is cut into parts of about ``PART`` members, and each two parts
+    meet under a key of their own.
+    """
+    parts = F.ceil(F.col("members") / PART)
+    cut = members.withColumn("own", F.pmod(F.xxhash64("node"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    columns = [c for c in members.columns if c not in ("key", "members")]
+
+    def side(end: str, row: str, column: str) -> DataFrame:
+        return cut.select("key", F.col(row).alias("row"), F.col(column).alias("column"), *(F.col(c).alias(f"{c}_{end}") for c in columns))
+
+    return side("a", "own", "other").join(side("b", "other", "own"), ["key", "row", "column"])
 
 
 def _known_elsewhere(sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -139,13 +161,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "nodes",
     )
     bands = nodes.select("node", "size", F.explode("keys").alias("key"))
-    members = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "members")
     met = stored(bands.join(members, "key"), "met")
     # The node that meets most others is the likeliest original of their copies.
     central = met.groupBy("node").agg(F.sum("members").alias("meets"))
-    hubs = met.join(central, "node").groupBy("key").agg(
+    hubs = stored(met.join(central, "node").groupBy("key").agg(
         F.max(F.struct("meets", (-F.col("node")).alias("first"), "node", "size")).alias("hub")
-    )
+    ), "hubs")
     shared = stored(met.select("key", "node", "size").join(hubs, "key"), "shared")
 
     def pairs_of(rows: DataFrame) -> DataFrame:
@@ -162,17 +184,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(_links(first, sets), "first_links")
     grouped = connected_components(links, f"{base}/first_groups")
     # Bands that hold several groups: compare their members across groups, but for the pairs already checked.
-    placed = shared.join(grouped, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("group"))
-    mixed = stored(_several_groups(placed), "mixed")
+    placed = stored(
+        shared.join(grouped, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("group")), "placed"
+    )
+    mixed = stored(placed.join(stored(_several_groups(placed), "mixed_bands").select("key"), "key"), "mixed")
     known = stored(_known_elsewhere(sets, mixed.select("node", "group").distinct()), "known")
     # A node shares no more than what others know of it; that must do for the smallest member it could be like.
-    least = mixed.groupBy("key").agg(F.min("size").alias("least"))
+    least = stored(mixed.groupBy("key").agg(F.min("size").alias("least")), "least")
     able = F.col("known") >= _overlap(F.col("size"), F.greatest("least", SIMILARITY * F.col("size")))
-    open_ = stored(_several_groups(mixed.join(known, "node").join(least, "key").where(able).drop("least")), "open")
+    able_members = stored(mixed.join(known, "node").join(least, "key").where(able).drop("least"), "able")
+    open_ = stored(able_members.join(stored(_several_groups(able_members), "open_bands"), "key"), "open")
     keys = open_.groupBy("node").agg(F.collect_set("key").alias("keys"))
     ready = stored(open_.join(keys, "node"), "ready")
-    side = lambda x: ready.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "known", "group", "keys")))
-    across = side("a").join(side("b"), "key").where(
+    across = _met_in_parts(ready).where(
         (F.col("group_a") > F.col("group_b"))
         & (F.least("known_a", "known_b") >= _overlap(F.col("size_a"), F.col("size_b")))
         # Of all bands that a pair shares, one brings it up.

@@ -1,15 +1,15 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from frostguard.llm.components import connected_components
-from frostguard.llm.dart_signatures import dart_signatures, shingles
+from frostguard.llm.dart_signatures import dart_signatures
 from frostguard.llm.exact_dedup import exact_duplicates
-from frostguard.llm.near_dedup import near_duplicates
+from frostguard.llm.near_dedup import _met_in_parts, near_duplicates
 from frostguard.llm.sharding import assign_shards, write_shards
 
 
@@ -66,12 +66,14 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
             for i in draw.sample(range(120), changes):
                 copy[i] = word()
             texts.append(" ".join(copy))
-    owner, element, _ = shingles(texts)
-    sets = [set(element[owner == i].tolist()) for i in range(len(texts))]
+    # Texts that differ in how often they repeat a passage.
+    passage = " ".join(word() for _ in range(40))
+    texts += [" ".join([passage] * n) for n in (1, 2, 9, 10, 11, 20)]
+    bags = [Counter(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) - 1e-9 and group[i] != group[j]:
+            if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total() - 1e-9 and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -81,3 +83,10 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     assert odd.count() == odd_docs.count()
     assert {r["doc_id"] for r in odd.where("class_id = 11").collect()} == {11, 12}
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_members_of_a_large_band_all_meet_once(spark):
+    sizes = {1: 1300, 2: 3}
+    rows = spark.createDataFrame([(key, node, n) for key, n in sizes.items() for node in range(n)], "key long, node long, members long")
+    met = _met_in_parts(rows).groupBy("key").agg(F.count("*").alias("pairs"), F.countDistinct("node_a", "node_b").alias("distinct"))
+    assert {r["key"]: (r["pairs"], r["distinct"]) for r in met.collect()} == {key: (n * n, n * n) for key, n in sizes.items()}
