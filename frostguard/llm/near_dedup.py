@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 
 from frostguard.llm.components import connected_components
 from frostguard.llm.dart_signatures import BANDS, ROWS, band_keys, dart_signatures, shingles, single_elements
+from frostguard.llm.id_maps import id_map
 from frostguard.llm.text_batches import slices
 from frostguard.workspace import job_dir
 
 SIMILARITY = 0.8
-#: Most bits of the map that tells which texts to send on (64 MB), and bits for each of them.
-MAP_BITS, BITS_EACH = 1 << 29, 16
 #: Members of a band that are compared with each other in one go; larger bands are cut into parts.
 PART = 500
 
@@ -66,23 +65,9 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose doc_id is in ``wanted``, without shuffling most of the others.
-
-    A map of hashed ids, of bounded size, is sent to every task and rules
-    rows out before the join.  A full map lets more rows through to the join,
-    which decides alone.
-    """
-    bits = min(MAP_BITS, 1 << max(15, (BITS_EACH * wanted.count()).bit_length()))
-    spot = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
-    marked = wanted.groupBy(F.bitmap_bucket_number(spot).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("map")
-    )
-    at = F.bitmap_bit_position(spot)
-    byte = F.conv(F.hex(F.substring("map", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    likely = texts.join(F.broadcast(marked), F.bitmap_bucket_number(spot) == F.col("part")).where(
-        F.getbit(byte, (at % 8).cast("int")) == 1
-    )
-    return likely.select(texts.columns).join(wanted, "doc_id", "left_semi")
+    """The rows of ``texts`` whose doc_id is in ``wanted``, without shuffling most of the others."""
+    marked, same_part, listed = id_map(wanted)
+    return texts.join(marked, same_part).where(listed).select(texts.columns).join(wanted, "doc_id", "left_semi")
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:

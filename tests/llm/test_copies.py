@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from frostguard.llm.components import connected_components
 from frostguard.llm.dart_signatures import dart_signatures
 from frostguard.llm.exact_dedup import exact_duplicates
+from frostguard.llm.id_maps import split_by_ids
 from frostguard.llm.near_dedup import _met_in_parts, near_duplicates
 from frostguard.llm.sharding import assign_shards, write_shards
 
@@ -90,3 +91,13 @@ def test_members_of_a_large_band_all_meet_once(spark):
     rows = spark.createDataFrame([(key, node, n) for key, n in sizes.items() for node in range(n)], "key long, node long, members long")
     met = _met_in_parts(rows).groupBy("key").agg(F.count("*").alias("pairs"), F.countDistinct("node_a", "node_b").alias("distinct"))
     assert {r["key"]: (r["pairs"], r["distinct"]) for r in met.collect()} == {key: (n * n, n * n) for key, n in sizes.items()}
+
+
+def test_rows_split_by_ids_are_all_there(spark, odd_docs, no_docs):
+    docs = odd_docs.selectExpr("*", "1 as part", "'x' as map").union(spark.sql("select null, 'a', null, null, 1, 'x', 1, 'x'"))
+    ids = spark.createDataFrame([(3,), (12,), (None,), (77,)], "doc_id long")
+    maybe, never = split_by_ids(docs, ids)
+    assert maybe.columns == never.columns == docs.columns
+    assert {3, 12, None} <= {r["doc_id"] for r in maybe.collect()} and maybe.count() + never.count() == docs.count()
+    assert split_by_ids(docs, ids.limit(0))[1].count() == docs.count()
+    assert split_by_ids(no_docs, ids)[1].count() == 0
