@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostguard.llm.exact_dedup import exact_duplicates, normalise_space
+from frostguard.llm.id_maps import split_by_ids
 from frostguard.llm.language_id import UNDETERMINED, language, train_language_model
 from frostguard.llm.near_dedup import near_duplicates
 from frostguard.llm.packing import pack_documents
@@ -34,21 +35,30 @@ def drop_doubtful_languages(spark: SparkSession, docs: DataFrame, tables_dir: st
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= SURE_LANGUAGE))
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Rows that are read several times, computed once."""
+    path = f"{job_dir(spark, name)}/rows"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one row of each text, that of the smallest doc_id."""
-    kept = exact_duplicates(docs).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")
-    )
-    digest = F.sha2(normalise_space(docs["text"]), 256)
-    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (digest == kept["kept_text"])
+    """Keep one row of each text, that of the smallest doc_id.  Only documents that may have copies are shuffled."""
+    found = _stored(spark, exact_duplicates(docs), "copies")
+    copied, single = split_by_ids(docs, found.where("group_size > 1").select("doc_id"))
+    kept = found.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
+    digest = F.sha2(normalise_space(copied["text"]), 256)
+    same = copied["doc_id"].eqNullSafe(kept["kept_id"]) & (digest == kept["kept_text"])
     # Rows that repeat a doc_id and its text are one document.
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return copied.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).union(single)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keep one document of each group of near copies.  Only documents that may have to go are shuffled."""
+    found = _stored(spark, near_duplicates(docs), "near_copies")
+    doubtful, safe = split_by_ids(docs, found.where("not kept").select("doc_id"))
+    kept = found.where("kept").select(F.col("doc_id").alias("kept_id"))
+    return doubtful.join(kept, doubtful["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").union(safe)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
