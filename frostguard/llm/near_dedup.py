@@ -12,7 +12,8 @@ at least 0.8; groups are the connected components.
 
 A band of very many texts is a hot key.  Counts per band are stored before they
 are joined back, since Spark splits a hot key only in joins of plain shuffles,
-and the members of a large band are compared in parts, two parts to a task.
+and the members of a large band are compared in parts, two parts to a task.  A
+text that is compared with very many others has its pairs dealt into parts too.
 """
 
 from __future__ import annotations
@@ -70,20 +71,26 @@ def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(marked, same_part).where(listed).select(texts.columns).join(wanted, "doc_id", "left_semi")
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough, by their whole sets of shingles."""
-    # Sets are large: only those that a pair asks for are sent on.
-    first, second = (pairs.select(F.col(end).alias("node")).distinct() for end in ("a", "b"))
-    named = first.union(second)
-    sets = sets.join(named, "node", "left_semi")
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+def _parts(pairs: DataFrame, end: str) -> DataFrame:
+    """For each node at one end of the pairs, the number of parts of about ``PART`` that its pairs are dealt into."""
+    return pairs.groupBy(F.col(end).alias("node")).agg(F.ceil(F.count("*") / PART).alias("parts"))
+
+
+def _links(pairs: DataFrame, parts: dict[str, DataFrame], sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar enough, by their whole sets of shingles.
+
+    A text at one end of very many pairs is a hot key: its set is sent to each part of its pairs.
+    """
+    for end, other in (("a", "b"), ("b", "a")):
+        dealt = F.pmod(F.xxhash64(other), F.col("parts")).alias(f"part_{end}")
+        pairs = pairs.join(parts[end].withColumnRenamed("node", end), end).select(*pairs.columns, dealt)
+    for end in ("a", "b"):
+        # Sets are large: only those that a pair asks for are sent on.
+        part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias(f"part_{end}")
+        asked = sets.join(parts[end], "node").select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"), part)
+        pairs = pairs.join(asked, [end, f"part_{end}"])
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared) - 1e-9)
-        .select("a", "b")
-    )
+    return pairs.where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared) - 1e-9).select("a", "b")
 
 
 def _overlap(size: Column, other: Column) -> Column:
@@ -166,7 +173,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Only documents that share a band need their shingles again.
     wanted = stored(shared.select(F.col("node").alias("doc_id")).distinct(), "wanted")
     sets = stored(_among(texts, wanted).mapInArrow(_shingled, "node long, shingles array<long>"), "sets")
-    links = stored(_links(first, sets), "first_links")
+
+    def links_of(pairs: DataFrame, name: str) -> DataFrame:
+        return _links(pairs, {end: stored(_parts(pairs, end), f"{name}_parts_{end}") for end in ("a", "b")}, sets)
+
+    links = stored(links_of(first, "first"), "first_links")
     grouped = connected_components(links, f"{base}/first_groups")
     # Bands that hold several groups: compare their members across groups, but for the pairs already checked.
     placed = stored(
@@ -192,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(first, ["a", "b"], "left_anti").join(first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"),
         "second_pairs",
     )
-    groups = connected_components(links.union(_links(second, sets)), f"{base}/groups")
+    groups = connected_components(links.union(links_of(second, "second")), f"{base}/groups")
     classes = nodes.join(groups, "node", "left").select("words", "rows", F.coalesce("component", "node").alias("class_id"))
     sizes = classes.groupBy("class_id").agg(F.sum("rows").alias("class_size"))
     found = classes.join(sizes, "class_id").select("words", "class_id", "class_size")

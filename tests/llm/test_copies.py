@@ -10,7 +10,7 @@ from frostguard.llm.components import connected_components
 from frostguard.llm.dart_signatures import dart_signatures
 from frostguard.llm.exact_dedup import exact_duplicates
 from frostguard.llm.id_maps import split_by_ids
-from frostguard.llm.near_dedup import _met_in_parts, near_duplicates
+from frostguard.llm.near_dedup import _links, _met_in_parts, _parts, near_duplicates
 from frostguard.llm.sharding import assign_shards, write_shards
 
 
@@ -93,6 +93,17 @@ def test_members_of_a_large_band_all_meet_once(spark):
     assert {r["key"]: (r["pairs"], r["distinct"]) for r in met.collect()} == {key: (n * n, n * n) for key, n in sizes.items()}
 
 
+def test_pairs_of_a_hot_text_are_all_checked(spark):
+    # Text 0 is at one end of 1,300 pairs; every third other text has nine of its ten shingles, the rest have five.
+    held = [(0, list(range(10)))] + [(i, list(range(9 if i % 3 == 0 else 5))) for i in range(1, 1301)]
+    sets = spark.createDataFrame(held, "node long, shingles array<long>")
+    for pair in (lambda i: (i, 0), lambda i: (0, i)):
+        pairs = spark.createDataFrame([pair(i) for i in range(1, 1301)], "a long, b long")
+        parts = {end: _parts(pairs, end) for end in ("a", "b")}
+        assert max(r["parts"] for end in parts.values() for r in end.collect()) == 3
+        assert sorted(map(tuple, _links(pairs, parts, sets).collect())) == sorted(pair(i) for i in range(3, 1301, 3))
+
+
 def test_rows_split_by_ids_are_all_there(spark, odd_docs, no_docs):
     docs = odd_docs.selectExpr("*", "1 as part", "'x' as map").union(spark.sql("select null, 'a', null, null, 1, 'x', 1, 'x'"))
     ids = spark.createDataFrame([(3,), (12,), (None,), (77,)], "doc_id long")
