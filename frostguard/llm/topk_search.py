@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 CANDIDATES, QUERIES = 1 << 13, 1 << 11
 #: Candidates read between two looks at the bounds, and leading places that are multiplied first.
 STEP, LEADING = 512, 24
+#: Groups that the blocks of candidates are dealt into; every query is sent to each group once.
+GROUPS = 128
 
 
 def whole_vectors(rows: DataFrame, vector: Column, scale: int) -> DataFrame:
@@ -123,17 +125,21 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     turns = rotation(vectors)
     total = vectors.count()
     shipped = vectors.sparkSession.sparkContext.broadcast(turns)
-    in_block = lambda size: F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-total // size))))
+    blocks = max(1, -(-total // CANDIDATES))
     gather = lambda rows, name: rows.groupBy(F.size("vector").alias("size"), F.col(f"{name}_block")).agg(
         F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("vector")).alias(f"{name}_values")
     )
-    candidates = gather(vectors.withColumn("c_block", in_block(CANDIDATES)), "c")
+    candidates = gather(vectors.withColumn("c_block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), "c").withColumn(
+        "c_group", F.col("c_block") % GROUPS
+    )
     asked = vectors.where(is_query)
     share = max(1, -(-asked.count() // QUERIES))
     queries = gather(asked.withColumn("q_block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(share))), "q")
     # Every block of queries meets every block of candidates of the same length: few rows, each a whole matrix.
-    spread = queries.withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(max(1, -(-total // CANDIDATES)) - 1))))
-    pairs = spread.join(candidates, ["size", "c_block"]).select("size", "q_ids", "q_values", "c_ids", "c_values")
+    # Spark judges the copies by the size of one, so it is told not to broadcast them.
+    groups = F.sequence(F.lit(0).cast("long"), F.lit(min(blocks, GROUPS) - 1).cast("long"))
+    spread = queries.withColumn("c_group", F.explode(groups)).hint("merge")
+    pairs = spread.join(candidates, ["size", "c_group"]).select("size", "q_ids", "q_values", "c_ids", "c_values")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,6 +10,7 @@ from frostguard.llm.labelled_sample import stratified
 from frostguard.llm.language_id import fit_language_model, predict_language, train_language_model
 from frostguard.llm.main_text import BlockChain, default_chain, extract_main_text
 from frostguard.llm.page_blocks import Block, page_blocks
+from frostguard.llm import topk_search
 from frostguard.llm.topk_search import top_products, whole_vectors
 from frostguard.llm.toxicity import GatedNetwork, fit_toxicity_model, score_toxicity, train_toxicity_model
 
@@ -123,6 +124,21 @@ def test_search_matches_brute_force_with_ties_and_odd_vectors(spark):
     assert top_products(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_copies_of_queries_are_not_broadcast(spark, monkeypatch):
+    """More blocks of candidates than groups, with copies of the queries that look small to Spark."""
+    monkeypatch.setattr(topk_search, "CANDIDATES", 2)
+    table = spark.createDataFrame([(i, [i % 17, -i, 3]) for i in range(400)], "vec_id long, vector array<long>")
+    found = top_products(table, F.col("vec_id") % 50 == 0)
+    dot = lambda a, b: (a % 17) * (b % 17) + a * b + 9
+    want = [
+        (q, rank + 1, i, -s)
+        for q in range(0, 400, 50)
+        for rank, (s, i) in enumerate(sorted((-dot(q, i), i) for i in range(400) if i != q)[:5])
+    ]
+    assert sorted(map(tuple, found.collect())) == want
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_layout_names_and_stray_tags_keep_the_article():
     article = "<h1>A short title</h1><p>" + "Many plain words stand in this first part. " * 4 + "</p><p>And a few in the next one, too.</p>"
     want = " ".join(b.text for b in page_blocks(article))
