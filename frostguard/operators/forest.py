@@ -13,8 +13,8 @@ from frostguard.config import FOREST, ForestSettings
 from frostguard.operators.prefix import bucket_bounds_expr, running_totals
 
 
-#: Training rows in one task when their layout must be repeatable.
-ROWS_A_TASK = 2_000_000
+#: Training rows in one task.  Each row is kept with a count for every tree: about 125 MB a task for 100 trees.
+ROWS_A_TASK = 250_000
 
 
 def with_class_metadata(df: DataFrame, label_col: str = "label", num_classes: int = 2) -> DataFrame:
@@ -49,6 +49,15 @@ def repeatable(train: DataFrame, count: int, *key: str) -> DataFrame:
     return train.repartition(max(1, -(-count // ROWS_A_TASK)), *key).sortWithinPartitions(*key)
 
 
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """The rows as they lie, or dealt to more tasks where one would hold far too many."""
+    tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    size = tasks.agg(F.max("n").alias("largest"), F.sum("n").alias("total")).first()
+    if (size["largest"] or 0) <= 2 * ROWS_A_TASK:
+        return rows
+    return rows.repartition(-(-size["total"] // ROWS_A_TASK))
+
+
 def train_forest(
     train: DataFrame,
     settings: ForestSettings = FOREST,
@@ -62,7 +71,7 @@ def train_forest(
     """
     data = with_class_metadata(train.select(features_col, label_col), label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forest_classifier(settings, features_col, label_col).fit(data)
+        return forest_classifier(settings, features_col, label_col).fit(dealt_evenly(data))
     finally:
         data.unpersist()
 

@@ -75,6 +75,20 @@ def test_forest_learns_a_clean_cut(spark):
     assert model.numClasses == 2 and M.tree_depth(model) <= 2
 
 
+def test_forest_keeps_few_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_A_TASK", 50)
+    trained_on = []
+
+    class Classifier:
+        def fit(self, rows):
+            trained_on.extend(rows.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(M, "forest_classifier", lambda *_: Classifier())
+    M.train_forest(assembler().transform(separable(spark).coalesce(1)))
+    assert sum(r["count"] for r in trained_on) == 400
+    assert max(r["count"] for r in trained_on) <= 100
+
+
 def test_forest_knows_both_classes_from_one_class_sample(spark):
     df = assembler().transform(spark.createDataFrame([(1.0, 0), (2.0, 0)], "fridge_temperature_log double, label int"))
     model = M.train_forest(df, ForestSettings(num_trees=3))
