@@ -74,7 +74,8 @@ def test_usual_ranges_stay_within_the_stated_rank_error(spark):
     days = [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(12)]
     rows = [(d, day, draw.gauss(4 + d, 1)) for day in days for d, n in ((1, 900), (2, 7)) for _ in range(n)]
     readings = spark.createDataFrame(rows, "device_id long, day date, fridge_temperature double")
-    bounds = ranges.usual_ranges(ranges.daily_summaries(readings))
+    # Sketches are drawn at random, so the ranges are kept as the job keeps them.
+    bounds = ranges.usual_ranges(ranges.daily_summaries(readings)).localCheckpoint()
     found = ranges.count_outliers(bounds, ranges.outliers(readings, bounds)).collect()
     assert len(found) == 24
     for r in found:
