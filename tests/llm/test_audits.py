@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from frostguard.llm import license_notices as notices
 from frostguard.llm.centroid_clusters import cluster_vectors, nearest_centroids
-from frostguard.llm.source_divergence import source_divergence
+from frostguard.llm.source_divergence import source_divergence, term_share
 
 
 def ascii_lower(text):
@@ -137,3 +137,27 @@ def test_source_divergence_matches_its_definition(spark, odd_docs, no_docs):
     assert found == plain_divergence(rows, 4, 3)
     assert source_divergence(spark, odd_docs).count() == 0
     assert source_divergence(spark, no_docs).count() == 0
+
+
+def test_source_divergence_reads_every_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(number):
+        read.add(1)
+        return f"word other {'even' if number % 2 else 'odd'}"
+
+    docs = spark.range(40).select(
+        F.when(F.col("id") < 20, "en").otherwise("de").alias("lang"),
+        F.concat(F.lit("s"), F.col("id") % 4).alias("source"),
+        text_of("id").alias("text"),
+    )
+    assert source_divergence(spark, docs, 4, 3).count() > 0
+    assert read.value == 40
+
+
+def test_term_shares_are_exact_for_any_count(spark):
+    counts = [0, 1, 9_223_372_033, 9_223_372_034, 9_223_372_035, 9_223_372_036, 10**15]
+    rows = spark.createDataFrame([(n, 10**16 + 7, 5) for n in counts], "n long, total long, terms long")
+    found = [r[0] for r in rows.select(term_share(F.col("n"), F.col("total"), F.col("terms"))).collect()]
+    assert found == [1 + 10**9 * (n + 2) // (10**16 + 17) for n in counts]
