@@ -16,12 +16,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostguard.llm.labelled_sample import held_out, stratified
-from frostguard.llm.text_batches import slices
+from frostguard.llm.text_batches import SLICE_CHARS, SLICE_TEXTS, slices, text_slices
 
 UNDETERMINED = "und"
 #: Longest n-gram, and buckets that the n-grams of one length are hashed into.
@@ -30,6 +30,8 @@ ORDERS, BUCKETS = 4, 1 << 12
 SAMPLE, LANDMARKS, RIDGE = 2400, 300, 1e-2
 #: Longest text, in characters, that may be in the sample, which bounds its size.
 LONGEST = 40_000
+#: Characters hashed at once, and texts whose n-grams are held as numbers at once, which takes much more room.
+SLICE, ROWS = 1 << 17, 256
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
@@ -49,13 +51,16 @@ def presence(texts: list[str]) -> np.ndarray:
     gap = " " * ORDERS
     codes = _letters()[np.frombuffer((gap.join(texts) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)]
     lengths = np.fromiter((len(t) + ORDERS for t in texts), np.int64, len(texts))
-    row = np.repeat(np.arange(len(texts)) * (ORDERS * BUCKETS), lengths)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     out = np.zeros(len(texts) * ORDERS * BUCKETS, bool)
-    mixed = np.zeros(len(codes), np.uint32)
-    for n in range(ORDERS):
-        mixed[:len(codes) - n] += codes[n:] * _FACTORS[n]
-        shown = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-        out[row + (shown >> np.uint32(20)) + n * BUCKETS] = True
+    for a in range(0, len(codes), SLICE):
+        row = owner[a:a + SLICE].astype(np.int64) * (ORDERS * BUCKETS)
+        mixed = np.zeros(len(row), np.uint32)
+        for n in range(ORDERS):
+            ahead = codes[a + n:a + n + SLICE]
+            mixed[:len(ahead)] += ahead * _FACTORS[n]
+            shown = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+            out[row + (shown >> np.uint32(20)) + n * BUCKETS] = True
     out = out.reshape(len(texts), -1)
     lettered = np.add.reduceat(codes != 32, np.cumsum(lengths) - lengths) > 0
     out[~lettered] = False
@@ -76,7 +81,8 @@ class LanguageModel:
         sizes = held.sum(1)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        raw = held.astype(np.float32) @ self.weights / np.sqrt(np.maximum(sizes, 1))[:, None] + self.offsets
+        sums = np.concatenate([held[i:i + ROWS].astype(np.float32) @ self.weights for i in range(0, len(held), ROWS)])
+        raw = sums / np.sqrt(np.maximum(sizes, 1))[:, None] + self.offsets
         best = raw.argmax(1)
         score = np.clip((raw[np.arange(len(texts)), best] + 1) / 2, 0, 1)
         names = [self.languages[i] if n else UNDETERMINED for i, n in zip(best, sizes, strict=True)]
@@ -104,8 +110,7 @@ def fit_language_model(texts: list[str], languages: list[str]) -> LanguageModel:
     scaled = lambda rows: rows / np.sqrt(rows.sum(1, dtype=np.float32))[:, None]
     marks = scaled(held[rng.permutation(len(held))[:LANDMARKS]])
     target = np.where(names[:, None] == np.array(known), 1.0, -1.0)
-    # A few texts at a time, as their n-grams take much more room as numbers.
-    likeness = np.concatenate([scaled(held[i:i + 256]) @ marks.T for i in range(0, len(held), 256)]).astype(np.float64)
+    likeness = np.concatenate([scaled(held[i:i + ROWS]) @ marks.T for i in range(0, len(held), ROWS)]).astype(np.float64)
     among = (marks @ marks.T).astype(np.float64)
     centre, offset = likeness.mean(0), target.mean(0)
     part = likeness - centre
@@ -128,15 +133,15 @@ def language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     """The language of a text column, as a struct of lang_pred and score, read from the whole text."""
     shipped = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts, names, scores = batch.tolist(), [], [np.zeros(0)]
-            for a, b in slices(texts):
-                found, score = shipped.value.predict(texts[a:b])
+            names, scores = [], [np.zeros(0)]
+            for _, _, texts in text_slices(batch, SLICE_CHARS, SLICE_TEXTS):
+                found, score = shipped.value.predict(texts)
                 names += found
                 scores.append(score)
-            yield pd.DataFrame({"lang_pred": names, "score": np.concatenate(scores)})
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
     return predict(F.coalesce(text, F.lit("")))
 

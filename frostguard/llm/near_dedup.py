@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from frostguard.llm.components import connected_components
 from frostguard.llm.dart_signatures import BANDS, ROWS, band_keys, dart_signatures, shingles, single_elements
 from frostguard.llm.id_maps import id_map
-from frostguard.llm.text_batches import slices
+from frostguard.llm.text_batches import text_slices
 from frostguard.workspace import job_dir
 
 SIMILARITY = 0.8
+#: Characters and texts that are signed at once; many passes are made over the arrays of each run, so runs are not too short.
+SIGN_CHARS, SIGN_TEXTS = 1_000_000, 1_000
 #: Members of a band that are compared with each other in one go; larger bands are cut into parts.
 PART = 500
 
@@ -44,9 +46,8 @@ def _ragged(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, digest of its words, number of shingles and band keys of each text."""
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        for a, b in slices(texts):
-            owner, element, count, digests = shingles(texts[a:b])
+        for a, b, texts in text_slices(batch.column(1), SIGN_CHARS, SIGN_TEXTS):
+            owner, element, count, digests = shingles(texts)
             keys = band_keys(dart_signatures(owner, element, count.astype(float), b - a, BANDS * ROWS))
             sizes = np.bincount(owner, count, b - a).astype(np.int64)
             row = np.repeat(np.arange(b - a), np.where(sizes > 0, BANDS, 0))
@@ -59,9 +60,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """node and its shingles' hashes, one for each occurrence."""
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        for a, b in slices(texts):
-            owner, element = single_elements(*shingles(texts[a:b])[:3])
+        for a, b, texts in text_slices(batch.column(1), SIGN_CHARS, SIGN_TEXTS):
+            owner, element = single_elements(*shingles(texts)[:3])
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _ragged(owner, element, b - a)], ["node", "shingles"])
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from frostguard.llm.bpe_transducer import BpeTransducer
 from frostguard.llm.pretokens import split_batch
-from frostguard.llm.text_batches import slices
+from frostguard.llm.text_batches import PART_CHARS, PART_TEXTS, SLICE_CHARS, SLICE_TEXTS, slices, text_slices
 
 #: Cost of a token, and of a pair of tokens of one piece, in the same unit.
 LINEAR, QUADRATIC = 1.0, 1 / 512
@@ -201,10 +201,10 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = 1024, end:
         encoder = _encoder(shipped.value)
         sequence, left = TaskContext.get().partitionId() << 40, []
         for batch in batches:
-            names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in slices(texts):
-                rows = zip(names[a:b], encoder.encode(texts[a:b], end), strict=True)
-                pieces = left + [Piece(name, 0, ids, len(ids)) for name, ids in rows]
+            names = batch.column(0).to_pylist()
+            for a, b, texts in text_slices(batch.column(1), SLICE_CHARS, SLICE_TEXTS):
+                encoded = (ids for i, j in slices(texts, PART_CHARS, PART_TEXTS) for ids in encoder.encode(texts[i:j], end))
+                pieces = left + [Piece(name, 0, ids, len(ids)) for name, ids in zip(names[a:b], encoded, strict=True)]
                 placed, left, sequence = balance(pieces, size, sequence)
                 if placed:
                     yield _rows(placed)

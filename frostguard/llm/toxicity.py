@@ -18,13 +18,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostguard.llm.labelled_sample import held_out, stratified
 from frostguard.llm.pretokens import split_batch
-from frostguard.llm.text_batches import slices
+from frostguard.llm.text_batches import text_slices
 
 #: Words in a window, and from one window to the next.
 WINDOW, STRIDE = 32, 16
@@ -400,11 +400,10 @@ def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
     """The score of a text column, from 0 to 1; all windows of the whole text are scored."""
     shipped = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.tolist()
-            yield pd.Series(np.concatenate([np.zeros(0), *(shipped.value.scores(texts[a:b]) for a, b in slices(texts))]))
+            yield pa.array(np.concatenate([np.zeros(0), *(shipped.value.scores(texts) for _, _, texts in text_slices(batch))]))
 
     return score(F.coalesce(text, F.lit("")))
 

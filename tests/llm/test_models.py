@@ -1,16 +1,19 @@
 import itertools
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from frostguard.llm.labelled_pages import labelled_page
 from frostguard.llm.labelled_sample import stratified
-from frostguard.llm.language_id import fit_language_model, predict_language, train_language_model
+from frostguard.llm.language_id import fit_language_model, language, predict_language, train_language_model
 from frostguard.llm.main_text import BlockChain, default_chain, extract_main_text
 from frostguard.llm.page_blocks import Block, page_blocks
 from frostguard.llm import topk_search
+from frostguard.llm.text_batches import slices, text_slices
 from frostguard.llm.topk_search import top_products, whole_vectors
 from frostguard.llm.toxicity import GatedNetwork, fit_toxicity_model, score_toxicity, train_toxicity_model
 
@@ -163,3 +166,34 @@ def test_best_labelling_matches_trying_all():
 
         best = max(value(labels) for labels in itertools.product((False, True), repeat=len(blocks)))
         assert abs(value(chain.decode(blocks)) - best) < 1e-9
+
+
+def most_memory(work):
+    """MB held at once while ``work`` runs."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_language_of_many_short_texts_takes_little_memory(spark, monkeypatch):
+    """Made-up short texts: a worker must not hold the n-grams of thousands of them as numbers at once."""
+    texts = [speech(False)[:60] for _ in range(4000)]
+    model = fit_language_model(texts[:40], ["en", "de"] * 20)
+    made = []
+    monkeypatch.setattr("pyspark.sql.functions.arrow_udf", lambda _: lambda f: made.append(f) or (lambda text: text))
+    language(spark, F.lit("x"), model)
+    found = []
+    assert most_memory(lambda: found.extend(made[0](iter([pa.array(texts)])))) < 80
+    assert found[0].field("lang_pred").to_pylist() == model.predict(texts[:2000])[0] + model.predict(texts[2000:])[0]
+
+
+def test_text_slices_cut_a_column_as_its_texts():
+    texts = ["", "é" * 7, "a", "b" * 30, "\U0001f389" * 4, "", "c"]
+    for chars, most in ((1, 9), (8, 2), (12, 9), (99, 3), (99, 9)):
+        found = list(text_slices(pa.array(texts), chars, most))
+        assert [(a, b) for a, b, _ in found] == list(slices(texts, chars, most))
+        assert [t for _, _, part in found for t in part] == texts
+    assert not list(text_slices(pa.array([], pa.string())))
